@@ -1,0 +1,19 @@
+"""Join helpers."""
+
+from __future__ import annotations
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_when_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """Mark ``df`` for broadcast when it has at most ``max_rows`` rows.
+
+    The side is persisted and counted first, so the decision rests on its
+    real size rather than on a planner estimate; beyond the bound the caller
+    gets the persisted side back and Spark plans a shuffle join.
+    """
+    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
+    rows = kept.count()
+    return F.broadcast(kept) if rows <= max_rows else kept
