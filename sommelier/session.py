@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a fresh
+        # folder of its own serves it and is registered for later calls.
+        root = tempfile.mkdtemp(prefix="sommelier-")
+        spark.sparkContext.setCheckpointDir(root)
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; pass explicit output paths or "
