@@ -40,12 +40,10 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type of every header column of every file, inferred from its
     non-empty values as a header-and-inference CSV read would."""
     lines = _lines(spark, data_dir)
-    hdr = intake.headers(lines)
-    recs = intake.records(lines).select("file_name", intake.split_fields("text").alias("fields"))
-    width = intake.broadcast_when_small(
-        hdr.select("file_name", F.size("columns").alias("n_header")),
-        intake.SIDE_TABLE_BROADCAST_ROWS,
-    )
+    side = intake.SideLines(lines)
+    hdr = side.headers()
+    recs = intake.records(lines, side).select("file_name", intake.split_fields("text").alias("fields"))
+    width = side.side(hdr.select("file_name", F.size("columns").alias("n_header")))
     values = (
         recs.join(width, "file_name")
         .select("file_name", "n_header", F.posexplode("fields").alias("pos", "raw"))

@@ -18,6 +18,7 @@ grouped.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,7 +33,6 @@ from sommelier.functions.text import (
     unquote,
     whole_in_range,
 )
-from sommelier.operators.joins import broadcast_when_small
 from sommelier.schema import (
     FEATURES,
     INT_MEASUREMENTS,
@@ -55,14 +55,14 @@ def _quote_count(text: Column) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
 
 
-def rank_within(df: DataFrame, group: str, order: str, chunk: int = LINE_CHUNK) -> DataFrame:
+def rank_within(df: DataFrame, group: str, order: str, chunk: int | None = None) -> DataFrame:
     """Add ``rank`` (from 1) of ``order`` within ``group``.
 
     Ranks are per-chunk row numbers plus the number of rows in earlier
     chunks of the same group; windows cover at most ``chunk`` rows, or the
     chunk counts of one group.
     """
-    c = df.withColumn("_chunk", F.floor(F.col(order) / chunk))
+    c = df.withColumn("_chunk", F.floor(F.col(order) / (chunk or LINE_CHUNK)))
     sizes = c.groupBy(group, "_chunk").agg(F.count(F.lit(1)).alias("_k"))
     earlier = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(group, "_chunk", F.coalesce(F.sum("_k").over(earlier), F.lit(0)).alias("_off"))
@@ -81,6 +81,71 @@ def body_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+class SideLines:
+    """The few lines the parser needs whole: every header and every data
+    line with an odd number of quotes.
+
+    One scan selects them; they are kept in memory (spilling to disk) and
+    counted once, and that count decides whether the tables derived from
+    them are broadcast to the scan of all lines or joined by shuffle.
+    """
+
+    def __init__(self, lines: DataFrame, max_broadcast_rows: int | None = None):
+        if max_broadcast_rows is None:
+            max_broadcast_rows = SIDE_TABLE_BROADCAST_ROWS
+        text = strip_cr("line")
+        picked = lines.where((F.col("line_no") == 1) | (_quote_count(F.col("line")) % 2 == 1))
+        self.rows = picked.select("file_name", "line_no", text.alias("text")).persist(
+            StorageLevel.MEMORY_AND_DISK
+        )
+        self.small = self.rows.count() <= max_broadcast_rows
+        self._paired: DataFrame | None = None
+
+    def side(self, df: DataFrame) -> DataFrame:
+        return F.broadcast(df) if self.small else df
+
+    def headers(self) -> DataFrame:
+        h = self.rows.where(F.col("line_no") == 1)
+        return h.select(
+            "file_name",
+            F.transform(F.split(F.col("text"), ";", -1), repair_name).alias("columns"),
+        )
+
+    def spans(self) -> tuple[DataFrame, DataFrame]:
+        """Closed multi-line records as ``(file_name, line_no, record_line)``
+        for each of their lines, and unclosed ones as ``(file_name, open)``
+        (a quote never closed runs to the end of its file)."""
+        if self._paired is None:
+            odd = self.rows.where(F.col("line_no") > 1).select("file_name", "line_no")
+            if self.small:
+                # The side table is proven small, so one window per file is
+                # bounded by its row count: rank and next odd line at once.
+                w = Window.partitionBy("file_name").orderBy("line_no")
+                paired = odd.select(
+                    "file_name",
+                    F.col("line_no").alias("open"),
+                    F.row_number().over(w).alias("rank"),
+                    F.lead("line_no").over(w).alias("close"),
+                ).where(F.col("rank") % 2 == 1)
+            else:
+                ranked = rank_within(odd, "file_name", "line_no")
+                opens = ranked.where(F.col("rank") % 2 == 1).select(
+                    "file_name", "rank", F.col("line_no").alias("open")
+                )
+                closes = ranked.where(F.col("rank") % 2 == 0).select(
+                    "file_name", (F.col("rank") - 1).alias("rank"), F.col("line_no").alias("close")
+                )
+                paired = opens.join(closes, ["file_name", "rank"], "left")
+            self._paired = paired.select("file_name", "open", "close").persist(StorageLevel.MEMORY_AND_DISK)
+        members = self._paired.where(F.col("close").isNotNull()).select(
+            "file_name",
+            F.explode(F.sequence("open", "close")).alias("line_no"),
+            F.col("open").alias("record_line"),
+        )
+        unclosed = self._paired.where(F.col("close").isNull()).select("file_name", "open")
+        return members, unclosed
+
+
 def headers(lines: DataFrame) -> DataFrame:
     """``(file_name, columns)``: each file's header split at every ';' and
     repaired (quotes and a leading byte-order mark deleted, spaces to '_')."""
@@ -91,45 +156,20 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def record_members(lines: DataFrame) -> DataFrame:
-    """``(file_name, line_no, record_line)`` for every line of a multi-line
-    record, ``record_line`` being the record's first line."""
-    body = body_lines(lines)
-    odd = body.where(_quote_count(F.col("text")) % 2 == 1).select("file_name", "line_no")
-    ranked = rank_within(odd, "file_name", "line_no")
-    opens = ranked.where(F.col("rank") % 2 == 1).select(
-        "file_name", "rank", F.col("line_no").alias("open")
-    )
-    closes = ranked.where(F.col("rank") % 2 == 0).select(
-        "file_name", (F.col("rank") - 1).alias("rank"), F.col("line_no").alias("close")
-    )
-    spans = opens.join(closes, ["file_name", "rank"], "left")
-    # A quote never closed runs to the end of its file.
-    unclosed = spans.where(F.col("close").isNull()).select("file_name").distinct()
-    last = (
-        body.join(unclosed, "file_name", "left_semi")
-        .groupBy("file_name")
-        .agg(F.max("line_no").alias("last"))
-    )
-    spans = spans.join(last, "file_name", "left").select(
-        "file_name", "open", F.coalesce("close", "last").alias("close")
-    )
-    return spans.select(
-        "file_name",
-        F.explode(F.sequence("open", "close")).alias("line_no"),
-        F.col("open").alias("record_line"),
-    )
-
-
-def records(lines: DataFrame) -> DataFrame:
+def records(lines: DataFrame, side: SideLines | None = None) -> DataFrame:
     """Data records ``(file_name, line_no, text, physical_lines)``.
 
     ``line_no`` is the record's first physical line; the text of a record
     spanning lines joins them with ``\\n``.  Blank lines are not records.
     """
+    side = side or SideLines(lines)
+    members, unclosed = side.spans()
     body = body_lines(lines)
-    members = broadcast_when_small(record_members(lines), SIDE_TABLE_BROADCAST_ROWS)
-    tagged = body.join(members, ["file_name", "line_no"], "left")
+    tagged = body.join(side.side(members), ["file_name", "line_no"], "left")
+    tail = side.side(unclosed.withColumnRenamed("file_name", "_file"))
+    tagged = tagged.join(
+        tail, (tagged["file_name"] == tail["_file"]) & (tagged["line_no"] >= tail["open"]), "left"
+    ).select("file_name", "line_no", "text", F.coalesce("record_line", "open").alias("record_line"))
     single = tagged.where(F.col("record_line").isNull() & (F.col("text") != "")).select(
         "file_name", "line_no", "text", F.lit(1).cast("long").alias("physical_lines")
     )
@@ -184,9 +224,10 @@ def bound_records(lines: DataFrame) -> DataFrame:
     value (quotes removed; null when the file lacks the column or the record
     is too short).  The unquoted fields stay in ``fields``.
     """
-    checks = header_checks(headers(lines))
-    recs = records(lines)
-    side = broadcast_when_small(checks.select("file_name", "columns", "accepted"), SIDE_TABLE_BROADCAST_ROWS)
+    side_lines = SideLines(lines)
+    checks = header_checks(side_lines.headers())
+    recs = records(lines, side_lines)
+    side = side_lines.side(checks.select("file_name", "columns", "accepted"))
     j = recs.join(side, "file_name")
     # Split each record once.  The split happens inside a generator so that
     # later filters on the values are not rewritten in terms of the regular
