@@ -1,7 +1,7 @@
 """Column profiles: exact summaries and sketch-based approximations.
 
 Each profile is a single aggregate whose partial results are merged after
-the shuffle (``percentile_approx`` and HyperLogLog++ sketches merge), so a
+the shuffle (``percentile_approx`` and HLL sketches merge), so a
 hot group is reduced map-side.  Wide results are turned into long
 ``(column, ...)`` rows only after aggregation, on a table of a few rows.
 """
@@ -104,7 +104,14 @@ def approx_medians_by(df: DataFrame, key: str, columns: Sequence[str], accuracy:
     return out.select(F.col(key).cast("int").alias(key), "column", "n", "median")
 
 
-def approx_distinct_by(df: DataFrame, key: str, value: str, alias: str, rsd: float) -> DataFrame:
+def approx_distinct_by(df: DataFrame, key: str, value: str, alias: str, lg_config_k: int) -> DataFrame:
     """Approximate distinct ``value`` count per ``key`` plus a total row
-    (``key`` null).  Sketches merge map-side, so hot keys stay cheap."""
-    return df.rollup(key).agg(F.approx_count_distinct(value, rsd).alias(alias))
+    (``key`` null).
+
+    Uses DataSketches HLL sketches: small groups are kept as exact hash
+    lists, large ones as 2^lg_config_k registers (relative standard error
+    about 1.04 / sqrt(2^lg_config_k)).  Sketches merge map-side, so a hot
+    key costs one sketch per task, not its rows.
+    """
+    sketch = F.hll_sketch_agg(F.col(value), lg_config_k)
+    return df.rollup(key).agg(F.hll_sketch_estimate(sketch).alias(alias))

@@ -33,8 +33,9 @@ QUANTILE_PROBS = (0.01, 0.25, 0.5, 0.75, 0.99)
 # percentile_approx accuracy: rank error at most n / 10000, well inside the
 # promised 0.001 * n.
 QUANTILE_ACCURACY = 10000
-# Relative standard deviation for HyperLogLog++ distinct counts (1%).
-DISTINCT_RSD = 0.01
+# HLL sketch size for distinct counts: 2^14 registers, a relative standard
+# error near 0.8%, so the 5% bound sits about six errors out.
+DISTINCT_LG_K = 14
 
 
 def _samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -189,10 +190,10 @@ def feature_medians_by_grade_approx(spark: SparkSession, data_dir: str) -> DataF
 
 
 def distinct_samples_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """HyperLogLog++ estimate of distinct samples per source file, plus one
+    """HLL sketch estimate of distinct samples per source file, plus one
     row (source_file null) for all files together."""
     s = _samples(spark, data_dir).select("source_file", "sample_id")
-    return approx_distinct_by(s, "source_file", "sample_id", "approx_samples", DISTINCT_RSD)
+    return approx_distinct_by(s, "source_file", "sample_id", "approx_samples", DISTINCT_LG_K)
 
 
 def redelivered_samples(spark: SparkSession, data_dir: str) -> DataFrame:
