@@ -1,0 +1,20 @@
+"""Partition layout helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan over the session's cores when it yields fewer
+    partitions than that.
+
+    A small table stored as one row group scans into a single partition,
+    which would leave CPU-bound parsing to one task.  Large tables scan into
+    many partitions and are returned unchanged, so no shuffle is added
+    where the data is big.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

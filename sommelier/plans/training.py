@@ -316,7 +316,7 @@ def score_intake_files(
     model = load_checked(spark, model_dir)
     bound = intake.bound_records(_intake_lines(spark, data_dir, pattern)).where(F.col("accepted"))
     scorable = intake.scorable_condition()
-    quality = intake.parse_decimal(F.col(TARGET))
+    quality = F.col(intake.num_col(TARGET))
     rows = bound.where(scorable).select(
         "file_name",
         "line_no",

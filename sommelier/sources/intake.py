@@ -33,6 +33,7 @@ from sommelier.functions.text import (
     unquote,
     whole_in_range,
 )
+from sommelier.operators.layout import spread_small_scan
 from sommelier.schema import (
     FEATURES,
     INT_MEASUREMENTS,
@@ -164,7 +165,7 @@ def records(lines: DataFrame, side: SideLines | None = None) -> DataFrame:
     """
     side = side or SideLines(lines)
     members, unclosed = side.spans()
-    body = body_lines(lines)
+    body = body_lines(spread_small_scan(lines))
     tagged = body.join(side.side(members), ["file_name", "line_no"], "left")
     tail = side.side(unclosed.withColumnRenamed("file_name", "_file"))
     tagged = tagged.join(
@@ -216,59 +217,69 @@ def header_checks(hdr: DataFrame) -> DataFrame:
     )
 
 
+def computed_once(df: DataFrame, *columns: Column) -> DataFrame:
+    """Append ``columns`` evaluated exactly once per row.
+
+    Catalyst substitutes projected expressions into every later predicate
+    and projection that references them; for the parsed fields that would
+    repeat array lookups, trims and regular expressions many times per
+    column.  Emitting the values from a one-element generator pins them:
+    predicates are not pushed through a Generate, and its outputs are
+    plain attributes.
+    """
+    return df.select(*df.columns, F.inline(F.array(F.struct(*columns))))
+
+
+def num_col(c: str) -> str:
+    """Name of the parsed-number column of field ``c``."""
+    return f"{c}__num"
+
+
 def bound_records(lines: DataFrame) -> DataFrame:
     """Records with their file's header, bound by repaired name.
 
-    Columns: ``file_name, line_no, physical_lines, accepted, n_fields,
-    n_header`` and, for each required column and ``sample_ref``, its field
-    value (quotes removed; null when the file lacks the column or the record
-    is too short).  The unquoted fields stay in ``fields``.
+    Columns: ``file_name, line_no, physical_lines, accepted, fields,
+    n_fields, n_header``; for each required column and ``sample_ref`` its
+    field value (quotes removed; null when the file lacks the column or the
+    record is too short); and for each required column ``<name>__num``, the
+    value as a double when it is a decimal number after trimming spaces.
     """
     side_lines = SideLines(lines)
     checks = header_checks(side_lines.headers())
     recs = records(lines, side_lines)
     side = side_lines.side(checks.select("file_name", "columns", "accepted"))
-    j = recs.join(side, "file_name")
-    # Split each record once.  The split happens inside a generator so that
-    # later filters on the values are not rewritten in terms of the regular
-    # expression (Catalyst does not push predicates through a Generate).
-    split = F.struct(F.transform(split_fields("text"), unquote).alias("fields"))
-    j = j.select("file_name", "line_no", "physical_lines", "columns", "accepted", F.inline(F.array(split)))
+    j = recs.join(side, "file_name").select(
+        "file_name", F.col("line_no").cast("int").alias("line_no"), "physical_lines", "columns", "accepted", "text"
+    )
+    j = computed_once(j, F.transform(split_fields("text"), unquote).alias("fields")).drop("text")
     values = []
     for c in (*REQUIRED_COLUMNS, SAMPLE_REF):
         pos = F.array_position(F.col("columns"), c).cast("int")
         values.append(F.when(pos > 0, F.try_element_at("fields", pos)).alias(c))
-    return j.select(
-        "file_name",
-        F.col("line_no").cast("int").alias("line_no"),
-        "physical_lines",
-        "accepted",
-        "fields",
-        F.size("fields").alias("n_fields"),
-        F.size("columns").alias("n_header"),
-        *values,
-    )
+    j = computed_once(j, F.size("fields").alias("n_fields"), F.size("columns").alias("n_header"), *values)
+    j = computed_once(j, *[parse_decimal(F.col(c)).alias(num_col(c)) for c in REQUIRED_COLUMNS])
+    return j.drop("columns")
 
 
 def is_empty(c: Column) -> Column:
     return c.isNull() | (trimmed(c) == "")
 
 
-def is_number(c: Column) -> Column:
-    return trimmed(c).rlike(DECIMAL_PATTERN)
+def is_number(c: str) -> Column:
+    return F.col(num_col(c)).isNotNull()
 
 
-def label_ok(c: Column) -> Column:
-    v = parse_decimal(c)
+def label_ok(c: str) -> Column:
+    v = F.col(num_col(c))
     return v.isNotNull() & whole_in_range(v, MIN_LABEL, MAX_LABEL)
 
 
 def labelled_condition() -> Column:
     """True when the eleven features are numbers and the grade a whole
     number in 0..99."""
-    cond = label_ok(F.col(TARGET))
+    cond = label_ok(TARGET)
     for c in MEASUREMENTS:
-        cond = cond & is_number(F.col(c))
+        cond = cond & is_number(c)
     return cond
 
 
@@ -276,12 +287,12 @@ def scorable_condition() -> Column:
     """True when the eleven features are numbers (the grade may be absent)."""
     cond = F.lit(True)
     for c in MEASUREMENTS:
-        cond = cond & is_number(F.col(c))
+        cond = cond & is_number(c)
     return cond
 
 
 def feature_values() -> Column:
-    return F.array(*[parse_decimal(F.col(c)) for c in FEATURES])
+    return F.array(*[F.col(num_col(c)) for c in FEATURES])
 
 
 def labelled_rows(bound: DataFrame) -> DataFrame:
@@ -289,7 +300,7 @@ def labelled_rows(bound: DataFrame) -> DataFrame:
     return bound.where(F.col("accepted") & labelled_condition()).select(
         "file_name",
         "line_no",
-        parse_decimal(F.col(TARGET)).alias("label"),
+        F.col(num_col(TARGET)).alias("label"),
         feature_values().alias("features"),
     )
 
@@ -297,29 +308,19 @@ def labelled_rows(bound: DataFrame) -> DataFrame:
 def record_problems() -> Column:
     """Array of ``(reason, column)`` for a record that cannot become a
     labelled row; empty for a valid record."""
+
+    def problem(reason: str, column: str | None) -> Column:
+        return F.struct(F.lit(reason).alias("reason"), F.lit(column).cast("string").alias("column"))
+
     per_column = []
     for c in REQUIRED_COLUMNS:
-        v = F.col(c)
-        per_column.append(F.when(is_empty(v), F.struct(F.lit("empty_value").alias("reason"), F.lit(c).alias("column"))))
-        per_column.append(
-            F.when(~is_empty(v) & ~is_number(v), F.struct(F.lit("not_numeric").alias("reason"), F.lit(c).alias("column")))
-        )
-    q = F.col(TARGET)
-    per_column.append(
-        F.when(
-            is_number(q) & ~label_ok(q),
-            F.struct(F.lit("bad_label").alias("reason"), F.lit(TARGET).alias("column")),
-        )
-    )
+        empty = is_empty(F.col(c))
+        per_column.append(F.when(empty, problem("empty_value", c)))
+        per_column.append(F.when(~empty & ~is_number(c), problem("not_numeric", c)))
+    per_column.append(F.when(is_number(TARGET) & ~label_ok(TARGET), problem("bad_label", TARGET)))
     shape = [
-        F.when(
-            F.col("n_fields") < F.col("n_header"),
-            F.struct(F.lit("short_row").alias("reason"), F.lit(None).cast("string").alias("column")),
-        ),
-        F.when(
-            F.col("n_fields") > F.col("n_header"),
-            F.struct(F.lit("long_row").alias("reason"), F.lit(None).cast("string").alias("column")),
-        ),
+        F.when(F.col("n_fields") < F.col("n_header"), problem("short_row", None)),
+        F.when(F.col("n_fields") > F.col("n_header"), problem("long_row", None)),
     ]
     value_problems = F.array_compact(F.array(*per_column))
     return F.when(
@@ -333,7 +334,7 @@ def typed_values() -> list[Column]:
     non-numeric fields are null."""
     out = []
     for c in (*MEASUREMENTS, TARGET):
-        v = parse_decimal(F.col(c))
+        v = F.col(num_col(c))
         if c in INT_MEASUREMENTS or c == TARGET:
             out.append(F.when(whole_in_range(v, -(2**31), 2**31 - 1), v.cast("int")).alias(c))
         else:
