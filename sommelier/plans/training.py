@@ -131,7 +131,8 @@ def train_and_validate(
     validation = evaluate(fo.predict(loaded, valid_rows, keep=["label"])).select(
         F.lit("validation").alias("split"), "rows", "accuracy", "weighted_f1"
     )
-    training = spark.createDataFrame(
+    training = fo.literal_rows(
+        spark,
         [("training", metrics["rows"], metrics["accuracy"], metrics["weighted_f1"])],
         "split string, rows bigint, accuracy double, weighted_f1 double",
     )
@@ -244,7 +245,8 @@ def repeatable_training(
         out.append(
             (name, df.rdd.getNumPartitions(), metrics["rows"], model.getNumTrees, digest, digest == first)
         )
-    return spark.createDataFrame(
+    return fo.literal_rows(
+        spark,
         out,
         "layout string, input_partitions int, rows bigint, num_trees int, model_digest string, "
         "same_as_first boolean",
