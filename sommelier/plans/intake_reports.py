@@ -7,6 +7,7 @@ checkpoint directory) and returns a DataFrame.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -92,12 +93,13 @@ def file_intake_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.bool_and(F.when(F.col("line") != "", F.col("line").endswith("\r"))), F.lit(True)
         ).alias("crlf"),
     )
-    bound = intake.bound_records(lines)
+    side = intake.SideLines(lines)
+    bound = intake.bound_records(lines, side)
     per_file = bound.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("accepted") & intake.labelled_condition(), F.lit(1))).alias("labelled"),
     )
-    accepted = intake.header_checks(intake.headers(lines)).select("file_name", "accepted")
+    accepted = intake.header_checks(side.headers()).select("file_name", "accepted")
     j = physical.join(accepted, "file_name", "left").join(per_file, "file_name", "left")
     records = F.coalesce(F.col("records"), F.lit(0).cast("long"))
     labelled = F.coalesce(F.col("labelled"), F.lit(0).cast("long"))
@@ -122,30 +124,47 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     return prepare_dataset(spark, data_dir).orderBy("file_name", "line_no").limit(n)
 
 
+def _all_null() -> F.Column:
+    cond = F.lit(True)
+    for c in (*MEASUREMENTS, TARGET):
+        cond = cond & F.col(c).isNull()
+    return cond
+
+
 def intake_typed(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Split received files into typed rows, quarantined records and
     rejected files.
 
     Typed rows keep partial records; a record whose measurements and grade
     are all null is quarantined.  Files lacking a required column or with
-    two columns of one repaired name are rejected with the reason.
+    two columns of one repaired name are rejected with the reason.  The
+    first two share one parse; callers writing both should persist
+    :func:`typed_records` instead (see :func:`write_intake_tables`).
     """
-    checks = intake.header_checks(intake.headers(lines))
-    bound = intake.bound_records(lines).where(F.col("accepted"))
-    typed = bound.select(
+    side = intake.SideLines(lines)
+    typed = typed_records(lines, side)
+    return typed.where(~_all_null()), _quarantine(typed), rejected_files(side)
+
+
+def typed_records(lines: DataFrame, side: intake.SideLines | None = None) -> DataFrame:
+    """Every record of accepted files with typed measurements and grade."""
+    bound = intake.bound_records(lines, side).where(F.col("accepted"))
+    return bound.select(
         "file_name",
         "line_no",
         F.col(SAMPLE_REF).alias("sample_ref"),
         *intake.typed_values(),
     )
-    all_null = F.lit(True)
-    for c in (*MEASUREMENTS, TARGET):
-        all_null = all_null & F.col(c).isNull()
-    kept = typed.where(~all_null)
-    quarantined = typed.where(all_null).select(
-        "file_name", "line_no", F.lit("no_values").alias("reason")
-    )
-    rejected = checks.where(~F.col("accepted")).select(
+
+
+def _quarantine(typed: DataFrame) -> DataFrame:
+    return typed.where(_all_null()).select("file_name", "line_no", F.lit("no_values").alias("reason"))
+
+
+def rejected_files(side: intake.SideLines) -> DataFrame:
+    """Files lacking a required column or with clashing names, with why."""
+    checks = intake.header_checks(side.headers())
+    return checks.where(~F.col("accepted")).select(
         "file_name",
         F.concat_ws(
             "; ",
@@ -153,7 +172,20 @@ def intake_typed(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
             F.when(F.size("clashing") > 0, F.concat(F.lit("clashing: "), F.array_join("clashing", ", "))),
         ).alias("reason"),
     )
-    return kept, quarantined, rejected
+
+
+def write_intake_tables(lines: DataFrame, typed_dir: str, quarantine_dir: str, rejected_dir: str) -> None:
+    """Parse received files once and write the typed rows, the quarantined
+    records and the rejected files, each replacing earlier output."""
+    side = intake.SideLines(lines)
+    typed = typed_records(lines, side).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        typed.where(~_all_null()).write.mode("overwrite").parquet(typed_dir)
+        _quarantine(typed).write.mode("overwrite").parquet(quarantine_dir)
+        rejected_files(side).write.mode("overwrite").parquet(rejected_dir)
+    finally:
+        typed.unpersist()
+        side.release()
 
 
 def intake_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -163,10 +195,7 @@ def intake_load(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     Returns the written typed table.
     """
     out = job_dir(spark, "intake_load", out_dir)
-    typed, quarantined, rejected = intake_typed(_lines(spark, data_dir))
-    typed.write.mode("overwrite").parquet(f"{out}/typed")
-    quarantined.write.mode("overwrite").parquet(f"{out}/quarantine")
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected_files")
+    write_intake_tables(_lines(spark, data_dir), f"{out}/typed", f"{out}/quarantine", f"{out}/rejected_files")
     return spark.read.parquet(f"{out}/typed")
 
 

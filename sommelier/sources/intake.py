@@ -102,6 +102,12 @@ class SideLines:
         self.small = self.rows.count() <= max_broadcast_rows
         self._paired: DataFrame | None = None
 
+    def release(self) -> None:
+        """Drop the kept side tables."""
+        if self._paired is not None:
+            self._paired.unpersist()
+        self.rows.unpersist()
+
     def side(self, df: DataFrame) -> DataFrame:
         return F.broadcast(df) if self.small else df
 
@@ -235,7 +241,7 @@ def num_col(c: str) -> str:
     return f"{c}__num"
 
 
-def bound_records(lines: DataFrame) -> DataFrame:
+def bound_records(lines: DataFrame, side_lines: SideLines | None = None) -> DataFrame:
     """Records with their file's header, bound by repaired name.
 
     Columns: ``file_name, line_no, physical_lines, accepted, fields,
@@ -244,7 +250,7 @@ def bound_records(lines: DataFrame) -> DataFrame:
     record is too short); and for each required column ``<name>__num``, the
     value as a double when it is a decimal number after trimming spaces.
     """
-    side_lines = SideLines(lines)
+    side_lines = side_lines or SideLines(lines)
     checks = header_checks(side_lines.headers())
     recs = records(lines, side_lines)
     side = side_lines.side(checks.select("file_name", "columns", "accepted"))
