@@ -195,28 +195,27 @@ def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
             F.transform(F.filter("votes", lambda v: v["prediction"] == g), lambda v: v["model_id"])
         ),
     )
-    patterns = per_sample.select(models.alias("models"), by_grade.alias("groups"))
-    shared = (
-        patterns.where(F.size("models") >= 2)
-        .groupBy("models")
-        .agg(F.count(F.lit(1)).alias("w"))
-        .select(F.explode(_pairs("models")).alias("p"), "w")
-        .groupBy(F.col("p.a").alias("model_a"), F.col("p.b").alias("model_b"))
-        .agg(F.sum("w").alias("shared"))
+    # One pattern row for the models that scored the sample ("shared") and
+    # one per predicted grade for the models that agreed on it ("agree").
+    patterns = F.concat(
+        F.array(F.struct(F.lit(True).alias("shared"), models.alias("models"))),
+        F.transform(by_grade, lambda m: F.struct(F.lit(False).alias("shared"), m.alias("models"))),
     )
-    agree = (
-        patterns.select(F.explode("groups").alias("models"))
+    weighted = (
+        per_sample.select(F.explode(patterns).alias("p"))
+        .select("p.shared", "p.models")
         .where(F.size("models") >= 2)
-        .groupBy("models")
+        .groupBy("shared", "models")
         .agg(F.count(F.lit(1)).alias("w"))
-        .select(F.explode(_pairs("models")).alias("p"), "w")
-        .groupBy(F.col("p.a").alias("model_a"), F.col("p.b").alias("model_b"))
-        .agg(F.sum("w").alias("agree"))
     )
-    out = shared.join(agree, ["model_a", "model_b"], "left")
-    agree_n = F.coalesce(F.col("agree"), F.lit(0).cast("long"))
-    return out.select(
-        "model_a", "model_b", "shared", agree_n.alias("agree"), (agree_n / F.col("shared")).alias("agree_share")
+    pairs = weighted.select("shared", "w", F.explode(_pairs("models")).alias("pair")).groupBy(
+        F.col("pair.a").alias("model_a"), F.col("pair.b").alias("model_b")
+    ).agg(
+        F.sum(F.when(F.col("shared"), F.col("w")).otherwise(0)).alias("shared"),
+        F.sum(F.when(~F.col("shared"), F.col("w")).otherwise(0)).alias("agree"),
+    )
+    return pairs.select(
+        "model_a", "model_b", "shared", "agree", (F.col("agree") / F.col("shared")).alias("agree_share")
     )
 
 
