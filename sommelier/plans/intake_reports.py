@@ -222,7 +222,7 @@ def sanitize_files_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     return spark.read.parquet(f"{out}/sanitized_lines")
 
 
-# DuckDB restatement of record assembly, used as the reference for the
+# DuckDB restatement of record assembly, used by the tests to check the
 # intake reports: a running count of odd-quote lines marks continuation
 # lines, and a running count of record starts numbers the records.
 def _required_list() -> str:

@@ -31,7 +31,7 @@ from sommelier.sources.tables import read_table
 
 QUANTILE_PROBS = (0.01, 0.25, 0.5, 0.75, 0.99)
 # percentile_approx accuracy: rank error at most n / 10000, well inside the
-# promised 0.001 * n.
+# stated bound of 0.001 * n.
 QUANTILE_ACCURACY = 10000
 # HLL sketch size for distinct counts: 2^14 registers, a relative standard
 # error near 0.8%, so the 5% bound sits about six errors out.
