@@ -18,6 +18,7 @@ from sommelier.plans.intake_reports import prepare_files
 from sommelier.schema import MEASUREMENTS, TARGET
 from sommelier.session import job_dir
 from sommelier.sources import intake
+from sommelier.sources.files import read_lab_files
 from sommelier.sources.tables import read_table
 
 INTAKE_KEYS = ("file_name", "line_no")
@@ -58,10 +59,38 @@ def train_model(
     """:func:`train_job` returning the metrics and the model folder."""
     _check_args(pattern, settings)
     path = job_dir(spark, "model", model_dir)
-    rows = prepare_files(_intake_lines(spark, data_dir, pattern))
-    model, metrics = fo.fit_forest(rows, INTAKE_KEYS, settings)
-    fo.save_model(spark, model, path)
-    return metrics, path
+    return train_on_lines(_intake_lines(spark, data_dir, pattern), path, settings), path
+
+
+def train_on_lines(lines: DataFrame, model_dir: str, settings: fo.ForestSettings = fo.ForestSettings()) -> dict:
+    """Prepare a line table of received files, fit the forest on it and save
+    the model to ``model_dir``; returns the training metrics."""
+    model, metrics = fo.fit_forest(prepare_files(lines), INTAKE_KEYS, settings)
+    fo.save_model(lines.sparkSession, model, model_dir)
+    return metrics
+
+
+def train_files_job(
+    spark: SparkSession,
+    path: str,
+    model_dir: str,
+    settings: fo.ForestSettings = fo.ForestSettings(),
+) -> DataFrame:
+    """:func:`train_job` on delimited files below ``path`` (a file, folder
+    or glob) instead of a stored line table."""
+    settings.validate()
+    if not model_dir:
+        raise ValueError("model_dir is required")
+    metrics = train_on_lines(read_lab_files(spark, path, root=path), model_dir, settings)
+    return fo.metrics_frame(spark, metrics)
+
+
+def score_files_job(spark: SparkSession, path: str, model_dir: str) -> DataFrame:
+    """:func:`score_job` on delimited files below ``path``: one row of
+    ``rows, accuracy, weighted_f1``."""
+    model = load_checked(spark, model_dir)
+    rows = prepare_files(read_lab_files(spark, path, root=path))
+    return evaluate(fo.predict(model, rows, keep=["label"]))
 
 
 def load_checked(spark: SparkSession, model_dir: str):

@@ -83,3 +83,46 @@ def test_sanitize_text_files(spark, scratch_dir):
 def test_read_delimited_missing_path(spark, scratch_dir):
     with pytest.raises(AnalysisException):
         read_delimited(spark, os.path.join(scratch_dir, "nothing-here.csv"))
+
+
+def _delivery(rows):
+    # Made-up lab measurements for the tests.
+    header = '"""' + '"""";""""'.join(NAMES) + '"""""'
+    return "\r\n".join([header, *[";".join(str(v) for v in r) for r in rows]]) + "\r\n"
+
+
+def _rows(n, seed):
+    import random
+
+    rnd = random.Random(seed)
+    out = []
+    for _ in range(n):
+        alcohol = round(rnd.uniform(8.5, 13.5), 1)
+        grade = 5 if alcohol < 10 else 6 if alcohol < 11.5 else 7
+        out.append([7.4, 0.7, 0, 1.9, 0.076, 11, 34, 0.9978, 3.51, 0.56, alcohol, grade])
+    return out
+
+
+def test_train_and_score_files_jobs(spark, scratch_dir):
+    from sommelier.plans.training import score_files_job, train_files_job
+
+    _write(os.path.join(scratch_dir, "train", "a.csv"), _delivery(_rows(120, 1)))
+    _write(os.path.join(scratch_dir, "valid", "b.csv"), _delivery(_rows(60, 2)))
+    model_dir = os.path.join(scratch_dir, "model")
+    trained = train_files_job(spark, os.path.join(scratch_dir, "train"), model_dir).first()
+    assert trained["rows"] == 120 and trained["num_classes"] == 8 and trained["accuracy"] > 0.95
+    scored = score_files_job(spark, os.path.join(scratch_dir, "valid"), model_dir).first()
+    assert scored["rows"] == 60 and scored["accuracy"] > 0.9
+
+
+def test_prepare_frame_from_delimited(spark, scratch_dir):
+    from sommelier.operators.features import prepare_frame
+
+    path = os.path.join(scratch_dir, "v.csv")
+    _write(path, _delivery(_rows(10, 3)))
+    rows = prepare_frame(read_delimited(spark, path)).collect()
+    assert len(rows) == 10
+    assert all(len(r["features"]) == 11 and r["features"][0] == r["features"][0] for r in rows)
+    assert {r["label"] for r in rows} <= {5.0, 6.0, 7.0}
+    with pytest.raises(ValueError):
+        prepare_frame(read_delimited(spark, path).drop("alcohol"))
