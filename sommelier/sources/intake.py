@@ -102,6 +102,32 @@ class SideLines:
         self.small = self.rows.count() <= max_broadcast_rows
         self._paired: DataFrame | None = None
 
+    def only_two_line_spans(self) -> bool:
+        """True when every quoted line break joins exactly two lines, whose
+        texts are then both in the side table."""
+        self.spans()
+        long_or_open = self._paired.where(
+            F.col("close").isNull() | (F.col("close") != F.col("open") + 1)
+        )
+        return long_or_open.isEmpty()
+
+    def two_line_records(self) -> DataFrame:
+        """Records made of an opening and the following closing line, built
+        from the side table alone."""
+        self.spans()
+        first = self.rows.select("file_name", F.col("line_no").alias("open"), F.col("text").alias("t1"))
+        second = self.rows.select("file_name", F.col("line_no").alias("close"), F.col("text").alias("t2"))
+        return (
+            self._paired.join(first, ["file_name", "open"])
+            .join(second, ["file_name", "close"])
+            .select(
+                "file_name",
+                F.col("open").alias("line_no"),
+                F.concat_ws("\n", "t1", "t2").alias("text"),
+                F.lit(2).cast("long").alias("physical_lines"),
+            )
+        )
+
     def release(self) -> None:
         """Drop the kept side tables."""
         if self._paired is not None:
@@ -180,6 +206,10 @@ def records(lines: DataFrame, side: SideLines | None = None) -> DataFrame:
     single = tagged.where(F.col("record_line").isNull() & (F.col("text") != "")).select(
         "file_name", "line_no", "text", F.lit(1).cast("long").alias("physical_lines")
     )
+    if side.only_two_line_spans():
+        # Both lines of every multi-line record are side lines: no second
+        # pass over the line table is needed.
+        return single.unionByName(side.two_line_records())
     multi = (
         tagged.where(F.col("record_line").isNotNull())
         .groupBy("file_name", F.col("record_line").alias("line_no"))
