@@ -17,10 +17,11 @@ from sommelier.operators.samples import valid_grade
 from sommelier.schema import TARGET
 
 
-def sample_grades(samples: DataFrame) -> DataFrame:
-    """``(sample_id, quality)`` of distinct samples with a valid grade."""
+def sample_grades(samples: DataFrame, extra: Sequence[F.Column | str] = ()) -> DataFrame:
+    """``(sample_id, quality, extra...)`` of distinct samples with a valid
+    grade."""
     return (
-        samples.select("sample_id", TARGET)
+        samples.select("sample_id", TARGET, *extra)
         .where(valid_grade())
         .dropDuplicates(["sample_id"])
     )
@@ -49,13 +50,14 @@ def graded_scores(
     samples: DataFrame,
     keys: Sequence[str] = ("model_id", "sample_id"),
     with_probability: bool = False,
+    sample_columns: Sequence[F.Column | str] = (),
 ) -> DataFrame:
     """Stored scores matched with the true grade of their sample.
 
     Scores of unknown samples and of samples without a valid grade are left
     out.  Columns: ``keys..., prediction, [probability,] label`` where label
-    is the grade as int.
+    is the grade as int, plus any ``sample_columns`` of the sample.
     """
     scores = one_score_per(predictions, keys, with_probability)
-    grades = sample_grades(samples).select("sample_id", F.col(TARGET).cast("int").alias("label"))
+    grades = sample_grades(samples, sample_columns).withColumn("label", F.col(TARGET).cast("int")).drop(TARGET)
     return scores.join(grades, "sample_id")

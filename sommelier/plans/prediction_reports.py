@@ -132,6 +132,28 @@ EVAL_METRICS_BY_MONTH_SQL = (
 )
 
 
+def eval_metrics_by_lab(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy and weighted F1 of each model's stored predictions per lab,
+    the first path segment of the scored sample's delivery file (the whole
+    name when it has no folder), to find labs a model serves badly."""
+    predictions, samples = _tables(spark, data_dir)
+    lab = F.substring_index("source_file", "/", 1).alias("lab")
+    scored = graded_scores(predictions, samples, sample_columns=[lab])
+    return evaluate(scored, ["model_id", "lab"])
+
+
+EVAL_METRICS_BY_LAB_SQL = (
+    """WITH scored AS (
+  SELECT p.model_id, split_part(s.source_file, '/', 1) AS lab, p.sample_id, p.prediction,
+         s.quality AS label
+  FROM (SELECT model_id, sample_id, any_value(prediction) AS prediction
+        FROM predictions WHERE prediction IS NOT NULL GROUP BY ALL) p
+  JOIN (SELECT DISTINCT sample_id, quality, source_file FROM wine_samples
+        WHERE quality BETWEEN 0 AND 99) s USING (sample_id)),"""
+    + _METRICS_SQL.format(keys="model_id, lab")
+)
+
+
 def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stated confidence against observed accuracy, per model and tenth of
     the top class probability."""

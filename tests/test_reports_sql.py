@@ -25,6 +25,7 @@ CASES = [
     (pr.confusion_matrix_by_model, pr.CONFUSION_MATRIX_BY_MODEL_SQL),
     (pr.per_class_metrics, pr.PER_CLASS_METRICS_SQL),
     (pr.eval_metrics_by_month, pr.EVAL_METRICS_BY_MONTH_SQL),
+    (pr.eval_metrics_by_lab, pr.EVAL_METRICS_BY_LAB_SQL),
     (pr.calibration_table, pr.CALIBRATION_TABLE_SQL),
     (pr.model_agreement, pr.MODEL_AGREEMENT_SQL),
     (pr.latest_predictions, pr.LATEST_PREDICTIONS_SQL),
