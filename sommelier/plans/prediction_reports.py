@@ -46,7 +46,7 @@ a AS (SELECT {keys}, label AS grade, sum(n) AS support,
              sum(CASE WHEN label = prediction THEN n ELSE 0 END) AS correct
       FROM cells GROUP BY ALL),
 p AS (SELECT {keys}, prediction AS grade, sum(n) AS predicted FROM cells GROUP BY ALL)
-SELECT {keys}, sum(support) AS rows, sum(correct) / sum(support) AS accuracy,
+SELECT {keys}, CAST(sum(support) AS BIGINT) AS rows, sum(correct) / sum(support) AS accuracy,
   sum(2.0 * correct * support / (support + coalesce(predicted, 0))) / sum(support) AS weighted_f1
 FROM a LEFT JOIN p USING ({keys}, grade)
 GROUP BY ALL"""
@@ -101,8 +101,9 @@ roles AS (
          CASE WHEN label = prediction THEN 1 ELSE 0 END AS correct FROM scored
   UNION ALL
   SELECT model_id, CAST(prediction AS INTEGER), 0, 1, 0 FROM scored),
-g AS (SELECT model_id, grade, sum(support) AS support, sum(predicted) AS predicted,
-             sum(correct) AS correct FROM roles GROUP BY ALL)
+g AS (SELECT model_id, grade, CAST(sum(support) AS BIGINT) AS support,
+             CAST(sum(predicted) AS BIGINT) AS predicted,
+             CAST(sum(correct) AS BIGINT) AS correct FROM roles GROUP BY ALL)
 SELECT model_id, grade, support, predicted, correct,
   CASE WHEN predicted > 0 THEN correct / predicted END AS precision,
   CASE WHEN support > 0 THEN correct / support END AS recall,
@@ -314,17 +315,17 @@ WITH d AS (SELECT model_id, sample_id, scored_at, prediction, probability, count
 j AS (SELECT d.*, r.num_classes,
              d.sample_id IN (SELECT sample_id FROM wine_samples) AS known
       FROM d LEFT JOIN model_registry r USING (model_id))
-SELECT model_id, sum(k) AS rows, sum(k - 1) AS copy_rows,
-  sum(CASE WHEN prediction IS NULL THEN k ELSE 0 END) AS null_prediction,
-  sum(CASE WHEN probability IS NULL THEN k ELSE 0 END) AS null_probability,
-  sum(CASE WHEN probability IS NOT NULL AND (num_classes IS NULL OR len(probability) <> num_classes)
-           THEN k ELSE 0 END) AS wrong_length,
-  sum(CASE WHEN prediction IS NOT NULL AND probability IS NOT NULL
+SELECT model_id, CAST(sum(k) AS BIGINT) AS rows, CAST(sum(k - 1) AS BIGINT) AS copy_rows,
+  CAST(sum(CASE WHEN prediction IS NULL THEN k ELSE 0 END) AS BIGINT) AS null_prediction,
+  CAST(sum(CASE WHEN probability IS NULL THEN k ELSE 0 END) AS BIGINT) AS null_probability,
+  CAST(sum(CASE WHEN probability IS NOT NULL AND (num_classes IS NULL OR len(probability) <> num_classes)
+           THEN k ELSE 0 END) AS BIGINT) AS wrong_length,
+  CAST(sum(CASE WHEN prediction IS NOT NULL AND probability IS NOT NULL
             AND prediction <> list_position(probability, list_max(probability)) - 1
-           THEN k ELSE 0 END) AS not_argmax,
-  sum(CASE WHEN probability IS NOT NULL AND abs(list_sum(probability) - 1.0) > 1e-5
-           THEN k ELSE 0 END) AS sum_off,
-  sum(CASE WHEN NOT known THEN k ELSE 0 END) AS unknown_sample
+           THEN k ELSE 0 END) AS BIGINT) AS not_argmax,
+  CAST(sum(CASE WHEN probability IS NOT NULL AND abs(list_sum(probability) - 1.0) > 1e-5
+           THEN k ELSE 0 END) AS BIGINT) AS sum_off,
+  CAST(sum(CASE WHEN NOT known THEN k ELSE 0 END) AS BIGINT) AS unknown_sample
 FROM j GROUP BY model_id
 """
 
