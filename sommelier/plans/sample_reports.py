@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sommelier.functions.text import sanitize
+from sommelier.operators.joins import broadcast_when_small
 from sommelier.operators.samples import (
     assemble,
     cast_measurements,
@@ -33,6 +34,9 @@ QUANTILE_PROBS = (0.01, 0.25, 0.5, 0.75, 0.99)
 # percentile_approx accuracy: rank error at most n / 10000, well inside the
 # stated bound of 0.001 * n.
 QUANTILE_ACCURACY = 10000
+# Groups of repeated measurements are broadcast to the sample scan up to
+# this many groups and joined by shuffle beyond.
+REPEATED_GROUPS_BROADCAST_ROWS = 1_000_000
 # HLL sketch size for distinct counts: 2^14 registers, a relative standard
 # error near 0.8%, so the 5% bound sits about six errors out.
 DISTINCT_LG_K = 14
@@ -221,18 +225,34 @@ def repeated_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of two or more different samples with identical measurements
     and grade (nulls match nulls, NaN matches NaN).
 
-    Grouping keys are normalised by Spark, so NaN equals NaN and -0.0 equals
-    0.0.  The id list is the requested output; singleton groups are combined
-    map-side and dropped before any list leaves its task.
+    Groups are first counted (combined map-side); only groups of two or
+    more are joined back, null-safely, to collect their ids, so singleton
+    groups never build id lists.  Grouping and join keys are normalised by
+    Spark, so NaN equals NaN and -0.0 equals 0.0.
     """
     keys = [*MEASUREMENTS, TARGET]
     s = _samples(spark, data_dir).select("sample_id", *keys).dropDuplicates(["sample_id"])
-    groups = s.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("samples"),
-        F.min("sample_id").alias("first_sample"),
-        F.sort_array(F.collect_list("sample_id")).alias("sample_ids"),
+    repeated = (
+        s.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("samples"))
+        .where(F.col("samples") >= 2)
+        .select(*[F.col(k).alias(f"_{k}") for k in keys])
+    )
+    repeated = broadcast_when_small(repeated, REPEATED_GROUPS_BROADCAST_ROWS)
+    match = None
+    for k in keys:
+        cond = s[k].eqNullSafe(repeated[f"_{k}"])
+        match = cond if match is None else match & cond
+    members = s.join(repeated, match, "left_semi")
+    return (
+        members.groupBy(*keys)
+        .agg(
+            F.min("sample_id").alias("first_sample"),
+            F.count(F.lit(1)).alias("samples"),
+            F.sort_array(F.collect_list("sample_id")).alias("sample_ids"),
+        )
+        .select("first_sample", "samples", "sample_ids")
     )
-    return groups.where(F.col("samples") >= 2).select("first_sample", "samples", "sample_ids")
 
 
 REPEATED_MEASUREMENTS_SQL = """

@@ -56,3 +56,21 @@ def test_scoring_and_preparation_plans_stay_narrow(spark, small_dir, scratch_dir
         assert "Exchange" not in plan
         assert "EvalPython" not in plan
     assert "PushedFilters: [IsNotNull(quality)]" in _plan(rows)
+
+
+def test_repeated_measurements_match_nulls_and_nan(spark, scratch_dir):
+    from sommelier.plans.sample_reports import repeated_measurements
+    from sommelier.streaming.score_stream import SAMPLE_SCHEMA
+
+    # Made-up samples: 1, 2 and 3 share values with a NaN density and a null
+    # pH; 4 differs only in grade; 5 and 6 are equal; 1 is delivered twice.
+    def row(sid, density, ph, quality):
+        return (sid, "f.csv", None, None, 7.4, 0.7, 0.0, 1.9, 0.076, 11, 34, density, ph, 0.56, 9.4, quality, None)
+
+    nan = float("nan")
+    rows = [row(1, nan, None, 5), row(1, nan, None, 5), row(2, nan, None, 5), row(3, nan, None, 5),
+            row(4, nan, None, 6), row(5, 0.99, 3.1, None), row(6, 0.99, 3.1, None), row(7, 0.98, 3.1, None)]
+    folder = os.path.join(scratch_dir, "tables")
+    spark.createDataFrame(rows, SAMPLE_SCHEMA).write.parquet(os.path.join(folder, "wine_samples.parquet"))
+    got = {r["first_sample"]: (r["samples"], r["sample_ids"]) for r in repeated_measurements(spark, folder).collect()}
+    assert got == {1: (3, [1, 2, 3]), 5: (2, [5, 6])}
