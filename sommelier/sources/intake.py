@@ -101,15 +101,19 @@ class SideLines:
         )
         self.small = self.rows.count() <= max_broadcast_rows
         self._paired: DataFrame | None = None
-
-    def only_two_line_spans(self) -> bool:
-        """True when every quoted line break joins exactly two lines, whose
-        texts are then both in the side table."""
-        self.spans()
-        long_or_open = self._paired.where(
-            F.col("close").isNull() | (F.col("close") != F.col("open") + 1)
-        )
-        return long_or_open.isEmpty()
+        self._kinds: tuple[int, int] | None = None
+
+    def span_kinds(self) -> tuple[int, int]:
+        """Numbers of quoted line breaks: all of them, and those that do not
+        join exactly two lines (longer or never closed)."""
+        if self._kinds is None:
+            self.spans()
+            row = self._paired.agg(
+                F.count(F.lit(1)).alias("all"),
+                F.count(F.when(F.col("close").isNull() | (F.col("close") != F.col("open") + 1), F.lit(1))).alias("long"),
+            ).first()
+            self._kinds = (int(row["all"]), int(row["long"]))
+        return self._kinds
 
     def two_line_records(self) -> DataFrame:
         """Records made of an opening and the following closing line, built
@@ -196,8 +200,12 @@ def records(lines: DataFrame, side: SideLines | None = None) -> DataFrame:
     spanning lines joins them with ``\\n``.  Blank lines are not records.
     """
     side = side or SideLines(lines)
-    members, unclosed = side.spans()
     body = body_lines(spread_small_scan(lines))
+    spans, long_spans = side.span_kinds()
+    if spans == 0:
+        # No quoted line breaks: every non-blank line is a record.
+        return body.where(F.col("text") != "").withColumn("physical_lines", F.lit(1).cast("long"))
+    members, unclosed = side.spans()
     tagged = body.join(side.side(members), ["file_name", "line_no"], "left")
     tail = side.side(unclosed.withColumnRenamed("file_name", "_file"))
     tagged = tagged.join(
@@ -206,7 +214,7 @@ def records(lines: DataFrame, side: SideLines | None = None) -> DataFrame:
     single = tagged.where(F.col("record_line").isNull() & (F.col("text") != "")).select(
         "file_name", "line_no", "text", F.lit(1).cast("long").alias("physical_lines")
     )
-    if side.only_two_line_spans():
+    if long_spans == 0:
         # Both lines of every multi-line record are side lines: no second
         # pass over the line table is needed.
         return single.unionByName(side.two_line_records())
