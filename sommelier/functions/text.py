@@ -20,11 +20,6 @@ WHOLE_PATTERN = r"^[+-]?[0-9]+$"
 # as an escaped quote, which may hold ';' or line breaks) or plain text.
 FIELD_PATTERN = r';("(?:[^"]|"")*"|[^;]*)'
 
-INT_MIN = -(2**31)
-INT_MAX = 2**31 - 1
-LONG_MIN = -(2**63)
-LONG_MAX = 2**63 - 1
-
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -86,9 +81,3 @@ def parse_decimal(c: str | Column) -> Column:
 def whole_in_range(value: Column, low: int, high: int) -> Column:
     """True when a double is a whole number within [low, high]."""
     return (value == F.floor(value)) & (value >= F.lit(low)) & (value <= F.lit(high))
-
-
-def parse_int(c: str | Column) -> Column:
-    """A field holding a whole number in 32-bit range as int, else null."""
-    v = parse_decimal(c)
-    return F.when(whole_in_range(v, INT_MIN, INT_MAX), v.cast("int"))

@@ -25,14 +25,6 @@ from sommelier.schema import (
 )
 
 
-def distinct_samples(samples: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """One row per ``sample_id`` carrying ``columns`` (default: all)."""
-    cols = list(columns) if columns is not None else samples.columns
-    if "sample_id" not in cols:
-        cols = ["sample_id", *cols]
-    return samples.select(*cols).dropDuplicates(["sample_id"])
-
-
 def measurements_complete() -> Column:
     """True when all eleven measurements are present and none is NaN."""
     cond = F.lit(True)

@@ -48,3 +48,14 @@ def test_two_line_spans_skip_second_scan(spark, scratch_dir):
     assert_same(ir.intake_load(spark, folder), folder, ir.INTAKE_LOAD_SQL)
     refs = sorted(r["sample_ref"] for r in ir.intake_load(spark, folder).collect())
     assert refs == ["S-4;B", "S-5\nx"]
+
+
+def test_intake_typed_parts(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "tables")
+    spark.createDataFrame(_lines(), "file_name string, line_no int, line string").write.parquet(
+        os.path.join(folder, "intake_lines.parquet")
+    )
+    lines = spark.read.parquet(os.path.join(folder, "intake_lines.parquet"))
+    kept, quarantined, rejected = ir.intake_typed(lines)
+    assert_same(kept, folder, ir.INTAKE_LOAD_SQL)
+    assert quarantined.count() == 0 and rejected.count() == 0
