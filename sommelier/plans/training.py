@@ -7,6 +7,7 @@ Arguments are validated before any Spark job starts.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -208,20 +209,36 @@ def holdout_evaluation(
     All figures come from one scoring pass over every eligible sample and
     one grouped count by split, label and prediction.
     """
-    labelled = eligible_samples(read_table(spark, data_dir, "wine_samples"))
-    model, _ = fo.fit_forest(labelled.where(F.col("sample_id") % 5 != 0), ["sample_id"], settings)
-    scored = fo.predict(model, labelled.withColumn("split", _holdout_split()), keep=["split", "label"])
-    stats = class_stats(confusion_counts(scored, ["split"]), ["split"])
-    # The per-class table has at most 2 x classes rows.
-    everything = Window.partitionBy()
-    top = F.max(F.when(F.col("split") == "train", F.struct(F.col("support"), (-F.col("grade")).alias("g")))).over(everything)
-    stats = stats.withColumn("majority", -top["g"])
-    majority = stats.groupBy("split").agg(
-        (F.sum(F.when(F.col("grade") == F.col("majority"), F.col("support")).otherwise(0)) / F.sum("support")).alias(
-            "majority_accuracy"
+    # The eligible samples feed both the fit and the scoring pass, so they
+    # are de-duplicated once and kept; the small result is collected before
+    # they are released.
+    labelled = eligible_samples(read_table(spark, data_dir, "wine_samples")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    try:
+        model, _ = fo.fit_forest(labelled.where(F.col("sample_id") % 5 != 0), ["sample_id"], settings)
+        scored = fo.predict(model, labelled.withColumn("split", _holdout_split()), keep=["split", "label"])
+        stats = class_stats(confusion_counts(scored, ["split"]), ["split"])
+        # The per-class table has at most 2 x classes rows.
+        everything = Window.partitionBy()
+        top = F.max(
+            F.when(F.col("split") == "train", F.struct(F.col("support"), (-F.col("grade")).alias("g")))
+        ).over(everything)
+        stats = stats.withColumn("majority", -top["g"])
+        majority = stats.groupBy("split").agg(
+            (
+                F.sum(F.when(F.col("grade") == F.col("majority"), F.col("support")).otherwise(0))
+                / F.sum("support")
+            ).alias("majority_accuracy")
         )
+        rows = summary_metrics(stats, ["split"]).join(majority, "split").collect()
+    finally:
+        labelled.unpersist()
+    return fo.literal_rows(
+        spark,
+        [(r["split"], r["rows"], r["accuracy"], r["weighted_f1"], r["majority_accuracy"]) for r in rows],
+        "split string, rows bigint, accuracy double, weighted_f1 double, majority_accuracy double",
     )
-    return summary_metrics(stats, ["split"]).join(majority, "split")
 
 
 def model_roundtrip(
@@ -294,6 +311,10 @@ def score_samples(
     """
     model = load_checked(spark, model_dir)
     distinct = samples.select("sample_id", *MEASUREMENTS, TARGET).dropDuplicates(["sample_id"])
+    return _score_distinct(model, distinct)
+
+
+def _score_distinct(model, distinct: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok = measurements_complete()
     rows = distinct.where(ok).select("sample_id", TARGET, feature_array().alias("features"))
     predictions = fo.predict(model, rows, keep=["sample_id", TARGET])
@@ -311,15 +332,26 @@ def score_and_write(
     prediction per sample (overwriting) plus the rejected sample ids.
 
     Without ``model_dir`` a model is first trained with :func:`train_job` on
-    the received files of the same data folder.  Returns the written
-    predictions; a rerun replaces them.
+    the received files of the same data folder.  The samples are
+    de-duplicated once for both outputs.  Returns the written predictions; a
+    rerun replaces them.
     """
     out = job_dir(spark, "score_and_write", out_dir)
     if model_dir is None:
         _, model_dir = train_model(spark, data_dir)
-    predictions, rejected = score_samples(spark, read_table(spark, data_dir, "wine_samples"), model_dir)
-    predictions.write.mode("overwrite").parquet(f"{out}/predictions")
-    rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    model = load_checked(spark, model_dir)
+    samples = read_table(spark, data_dir, "wine_samples")
+    distinct = (
+        samples.select("sample_id", *MEASUREMENTS, TARGET)
+        .dropDuplicates(["sample_id"])
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
+    try:
+        predictions, rejected = _score_distinct(model, distinct)
+        predictions.write.mode("overwrite").parquet(f"{out}/predictions")
+        rejected.write.mode("overwrite").parquet(f"{out}/rejected")
+    finally:
+        distinct.unpersist()
     return spark.read.parquet(f"{out}/predictions")
 
 
@@ -345,7 +377,15 @@ def score_intake_files(
     if model_dir is None:
         _, model_dir = train_on_samples(spark, data_dir)
     model = load_checked(spark, model_dir)
-    bound = intake.bound_records(_intake_lines(spark, data_dir, pattern)).where(F.col("accepted"))
+    lines = _intake_lines(spark, data_dir, pattern)
+    side = intake.SideLines(lines)
+    # Records are parsed once for the predictions and the quarantine.
+    bound = (
+        intake.bound_records(lines, side)
+        .where(F.col("accepted"))
+        .drop("fields")
+        .persist(StorageLevel.MEMORY_AND_DISK)
+    )
     scorable = intake.scorable_condition()
     quality = F.col(intake.num_col(TARGET))
     rows = bound.where(scorable).select(
@@ -356,6 +396,10 @@ def score_intake_files(
     )
     predictions = fo.predict(model, rows, keep=["file_name", "line_no", TARGET])
     quarantine = bound.where(~scorable).select("file_name", "line_no")
-    predictions.write.mode("overwrite").parquet(f"{out}/predictions")
-    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    try:
+        predictions.write.mode("overwrite").parquet(f"{out}/predictions")
+        quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
+    finally:
+        bound.unpersist()
+        side.release()
     return spark.read.parquet(f"{out}/predictions")
