@@ -112,3 +112,45 @@ def test_gini_stump_matches_brute_force(spark, seed):
 def test_gini_stump_single_value_has_no_rows(spark):
     df = spark.createDataFrame([(10.0, 5), (10.0, 6)], "x double, label int")
     assert gini_stump_split(df, "x", "label").count() == 0
+
+
+def test_split_fields_agrees_with_csv_reader(spark):
+    import csv
+    import io
+
+    from hypothesis import HealthCheck, given, settings
+    from hypothesis import strategies as st
+
+    plain = st.text(alphabet=st.characters(blacklist_characters=';"\n\r'), max_size=6)
+    quoted = st.text(max_size=6).map(lambda t: '"' + t.replace('"', '""') + '"')
+    record = st.lists(st.one_of(plain, quoted), min_size=1, max_size=6).map(";".join)
+
+    samples = []
+
+    @settings(max_examples=200, suppress_health_check=list(HealthCheck), deadline=None)
+    @given(record)
+    def collect(r):
+        samples.append(r)
+
+    collect()
+    df = spark.createDataFrame([(r,) for r in samples], "t string")
+    got = {r["t"]: r["f"] for r in df.select("t", F.transform(split_fields("t"), unquote).alias("f")).collect()}
+    for r in samples:
+        want = next(csv.reader(io.StringIO(r, newline=""), delimiter=";", quotechar='"'), [""])
+        assert got[r] == want, r
+
+
+def test_monthly_metrics_use_utc_months(spark, small_dir):
+    from oracle import assert_same
+
+    from sommelier.plans import prediction_reports as pr
+
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        df = pr.eval_metrics_by_month(spark, small_dir)
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert rows
+    assert_same(spark.createDataFrame(rows, df.schema), small_dir, pr.EVAL_METRICS_BY_MONTH_SQL)
