@@ -74,3 +74,22 @@ def test_repeated_measurements_match_nulls_and_nan(spark, scratch_dir):
     spark.createDataFrame(rows, SAMPLE_SCHEMA).write.parquet(os.path.join(folder, "wine_samples.parquet"))
     got = {r["first_sample"]: (r["samples"], r["sample_ids"]) for r in repeated_measurements(spark, folder).collect()}
     assert got == {1: (3, [1, 2, 3]), 5: (2, [5, 6])}
+
+
+def test_gini_stump_threshold_equals_mllib_tree(spark, small_dir, mid_dir):
+    import re
+
+    from pyspark.ml.classification import DecisionTreeClassifier
+    from pyspark.ml.functions import array_to_vector
+    from pyspark.sql import functions as F
+
+    from sommelier.plans.sample_reports import gini_stump
+
+    for folder in (small_dir, mid_dir):
+        ours = {r["threshold"] for r in gini_stump(spark, folder).collect()}
+        data = eligible_samples(read_table(spark, folder, "wine_samples")).select(
+            "label", array_to_vector(F.array(F.floor(F.col("features")[0]).cast("double"))).alias("features")
+        )
+        tree = DecisionTreeClassifier(maxDepth=1, maxBins=128, impurity="gini").fit(data)
+        threshold = float(re.search(r"<= ([0-9.eE+-]+)\)", tree.toDebugString).group(1))
+        assert ours == {threshold}
