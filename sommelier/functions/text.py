@@ -13,8 +13,10 @@ BYTE_ORDER_MARK = "﻿"
 
 # A decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), optional exponent.  "n/a", "0,73" and " 5" do not match.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
-WHOLE_PATTERN = r"^[+-]?[0-9]+$"
+# \A and \z anchor at the very start and end of the text (Java's $ would
+# also match before a final line break).
+DECIMAL_PATTERN = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
+WHOLE_PATTERN = r"\A[+-]?[0-9]+\z"
 
 # One delimited field after a leading ';': either a "-quoted field (with ""
 # as an escaped quote, which may hold ';' or line breaks) or plain text.
@@ -43,7 +45,7 @@ def repair_name(c: str | Column) -> Column:
 
 def strip_cr(c: str | Column) -> Column:
     """A physical line without the carriage return of a CRLF ending."""
-    return F.regexp_replace(_col(c), "\r$", "")
+    return F.regexp_replace(_col(c), "\r\\z", "")
 
 
 def split_fields(c: str | Column) -> Column:
