@@ -14,7 +14,12 @@ def spread_small_scan(df: DataFrame) -> DataFrame:
     many partitions and are returned unchanged, so no shuffle is added
     where the data is big.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) keep the scan as is.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df

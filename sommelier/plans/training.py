@@ -23,6 +23,8 @@ from sommelier.sources.files import read_lab_files
 from sommelier.sources.tables import read_table
 
 INTAKE_KEYS = ("file_name", "line_no")
+# Partition count of the shuffled copy used to check repeatable training.
+RESHUFFLED_PARTITIONS = 7
 
 
 def _intake_lines(spark: SparkSession, data_dir: str, pattern: str | None) -> DataFrame:
@@ -275,22 +277,20 @@ def repeatable_training(
     the table as read and once from a shuffled copy in a different number
     of partitions, and report whether the two forests are identical.
 
-    Columns: ``layout, input_partitions, rows, num_trees, model_digest,
-    same_as_first``.
+    Columns: ``layout, input_partitions (null for the table as read), rows,
+    num_trees, model_digest, same_as_first``.
     """
     labelled = eligible_samples(read_table(spark, data_dir, "wine_samples"))
     layouts = {
-        "as_read": labelled,
-        "reshuffled": labelled.repartition(labelled.rdd.getNumPartitions() + 3),
+        "as_read": (labelled, None),
+        "reshuffled": (labelled.repartition(RESHUFFLED_PARTITIONS), RESHUFFLED_PARTITIONS),
     }
     out, first = [], None
-    for name, df in layouts.items():
+    for name, (df, parts) in layouts.items():
         model, metrics = fo.fit_forest(df, ["sample_id"], settings)
         digest = fo.model_digest(model)
         first = first or digest
-        out.append(
-            (name, df.rdd.getNumPartitions(), metrics["rows"], model.getNumTrees, digest, digest == first)
-        )
+        out.append((name, parts, metrics["rows"], model.getNumTrees, digest, digest == first))
     return fo.literal_rows(
         spark,
         out,

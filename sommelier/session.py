@@ -16,13 +16,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     because a machine-local fallback would break on a cluster.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
+    try:
+        context = spark.sparkContext
+    except Exception:
+        # Spark Connect sessions expose no context; the setting must be given.
+        context = None
+    if not root and context is not None:
+        root = context.getCheckpointDir()
+    if not root and context is not None and context.master.startswith("local"):
         # A single-machine session has no shared storage to name; a fresh
         # folder of its own serves it and is registered for later calls.
         root = tempfile.mkdtemp(prefix="sommelier-")
-        spark.sparkContext.setCheckpointDir(root)
+        context.setCheckpointDir(root)
     if not root:
         raise ValueError(
             "spark.checkpoint.dir is not set; pass explicit output paths or "

@@ -104,7 +104,7 @@ def test_model_roundtrip(spark, small_dir, scratch_dir):
 def test_repeatable_training(spark, small_dir):
     rows = tr.repeatable_training(spark, small_dir).collect()
     assert len(rows) == 2 and all(r["same_as_first"] for r in rows)
-    assert rows[0]["input_partitions"] != rows[1]["input_partitions"]
+    assert rows[0]["input_partitions"] is None and rows[1]["input_partitions"] == 7
 
 
 def test_score_and_write_matches_model(spark, small_dir, scratch_dir):
