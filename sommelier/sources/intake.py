@@ -99,7 +99,10 @@ class SideLines:
         self.rows = picked.select("file_name", "line_no", text.alias("text")).persist(
             StorageLevel.MEMORY_AND_DISK
         )
+        self.max_broadcast_rows = max_broadcast_rows
         self.small = self.rows.count() <= max_broadcast_rows
+        # Lines inside closed multi-line records; known after span_kinds().
+        self.members_small = False
         self._paired: DataFrame | None = None
         self._kinds: tuple[int, int] | None = None
 
@@ -111,8 +114,10 @@ class SideLines:
             row = self._paired.agg(
                 F.count(F.lit(1)).alias("all"),
                 F.count(F.when(F.col("close").isNull() | (F.col("close") != F.col("open") + 1), F.lit(1))).alias("long"),
+                F.sum(F.col("close") - F.col("open") + 1).alias("member_lines"),
             ).first()
             self._kinds = (int(row["all"]), int(row["long"]))
+            self.members_small = (row["member_lines"] or 0) <= self.max_broadcast_rows
         return self._kinds
 
     def two_line_records(self) -> DataFrame:
@@ -206,7 +211,10 @@ def records(lines: DataFrame, side: SideLines | None = None) -> DataFrame:
         # No quoted line breaks: every non-blank line is a record.
         return body.where(F.col("text") != "").withColumn("physical_lines", F.lit(1).cast("long"))
     members, unclosed = side.spans()
-    tagged = body.join(side.side(members), ["file_name", "line_no"], "left")
+    # Members are every line of a closed multi-line record: their number was
+    # counted with the spans and decides the broadcast on its own.
+    members = F.broadcast(members) if side.members_small else members
+    tagged = body.join(members, ["file_name", "line_no"], "left")
     tail = side.side(unclosed.withColumnRenamed("file_name", "_file"))
     tagged = tagged.join(
         tail, (tagged["file_name"] == tail["_file"]) & (tagged["line_no"] >= tail["open"]), "left"
