@@ -6,14 +6,15 @@ hold a ``;`` or a line break, so one record can span several lines.
 
 Assembling records needs to know, for every line, whether an earlier line
 of the same file left a quote open.  Only lines with an odd number of quote
-characters change that state, and they are rare, so the parser works on
-those alone: it ranks them within their file (a two-level prefix count
-over fixed-size chunks of line numbers, so no window ever spans a whole
-file), pairs each opening line with the next closing line, and expands the
-pairs into a small ``line -> record`` map.  Lines outside any pair are
-complete records by themselves and never leave their scan task except
-through the final projection; only the lines of multi-line records are
-grouped.
+characters change that state, and they are rare.  One scan therefore picks
+the "side lines" (headers and odd-quote lines), keeps and counts them, and
+pairs each opening line with the next closing line of its file: with one
+window per file when the counted side table is small, else with a
+two-level prefix count over fixed chunks of line numbers so no window spans
+a whole file.  Lines outside any pair are complete records by themselves
+and are never grouped.  When every pair joins exactly two lines, both texts
+are side lines and the multi-line records are built without a second pass
+over the line table; longer or unclosed spans are joined back to the scan.
 """
 
 from __future__ import annotations
