@@ -298,6 +298,41 @@ FROM s GROUP BY source_file
 """
 
 
+# A load is late when it comes more than this many days after sampling.
+LATE_LOAD_DAYS = 30
+
+
+def late_loads_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per delivery file: distinct samples, those with a sampling time, those
+    loaded more than 30 days after sampling, and the mean and largest lag in
+    days, so late deliveries are seen before they shift a training window.
+
+    Copies are collapsed by ``sample_id`` first; the per-file aggregate is
+    then combined map-side.
+    """
+    s = _samples(spark, data_dir).select("sample_id", "source_file", "sampled_at", "loaded_at")
+    s = s.dropDuplicates(["sample_id"])
+    lag = (F.unix_micros("loaded_at") - F.unix_micros("sampled_at")) / F.lit(86_400_000_000.0)
+    return s.groupBy("source_file").agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.count("sampled_at").alias("with_sampled_at"),
+        F.count(F.when(lag > LATE_LOAD_DAYS, F.lit(1))).alias("late"),
+        F.avg(lag).alias("mean_lag_days"),
+        F.max(lag).alias("max_lag_days"),
+    )
+
+
+LATE_LOADS_BY_FILE_SQL = f"""
+WITH s AS (SELECT DISTINCT ON (sample_id) sample_id, source_file,
+             (epoch_us(loaded_at) - epoch_us(sampled_at)) / 86400000000.0 AS lag
+           FROM wine_samples)
+SELECT source_file, count(*) AS samples, count(lag) AS with_sampled_at,
+  count(*) FILTER (WHERE lag > {LATE_LOAD_DAYS}) AS late,
+  avg(lag) AS mean_lag_days, max(lag) AS max_lag_days
+FROM s GROUP BY source_file
+"""
+
+
 def sanitize_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taster notes with double quotes deleted and spaces turned into '_'."""
     s = _samples(spark, data_dir).select("sample_id", "taster_note").dropDuplicates(["sample_id"])

@@ -18,6 +18,7 @@ CASES = [
     (sr.redelivered_samples, sr.REDELIVERED_SAMPLES_SQL),
     (sr.repeated_measurements, sr.REPEATED_MEASUREMENTS_SQL),
     (sr.grade_mix_by_file, sr.GRADE_MIX_BY_FILE_SQL),
+    (sr.late_loads_by_file, sr.LATE_LOADS_BY_FILE_SQL),
     (sr.sanitize_notes, sr.SANITIZE_NOTES_SQL),
     (sr.unscored_samples, sr.UNSCORED_SAMPLES_SQL),
     (sr.gini_stump, sr.GINI_STUMP_SQL),
