@@ -56,16 +56,16 @@ def test_read_lab_files_numbers_lines_and_prepares(spark, scratch_dir):
     text = "\r\n".join([header, good, "", good.replace("7.4", " 7.4"), "7,4;n/a", good]) + "\r\n"
     _write(os.path.join(scratch_dir, "in", "lab", "f.csv"), text)
     quoted = "sample ref;" + ";".join(NAMES) + '\n"S-1\nrecheck";' + good + "\n"
-    _write(os.path.join(scratch_dir, "in", "lab", "g.csv"), quoted)
+    _write(os.path.join(scratch_dir, "in", "lab", "g+h %.csv"), quoted)
     root = os.path.join(scratch_dir, "in")
     lines = read_lab_files(spark, root, root=root)
     got = {(r["file_name"], r["line_no"]): r["line"] for r in lines.collect()}
     # The line reader drops a leading byte-order mark; header repair would.
     assert got[("lab/f.csv", 1)].lstrip("﻿").startswith("fixed acidity;")
     assert got[("lab/f.csv", 3)] == "\r"
-    assert got[("lab/g.csv", 3)].startswith("recheck")
+    assert got[("lab/g+h %.csv", 3)].startswith("recheck")
     rows = {(r["file_name"], r["line_no"]): r for r in prepare_files(lines).collect()}
-    assert set(rows) == {("lab/f.csv", 2), ("lab/f.csv", 4), ("lab/f.csv", 6), ("lab/g.csv", 2)}
+    assert set(rows) == {("lab/f.csv", 2), ("lab/f.csv", 4), ("lab/f.csv", 6), ("lab/g+h %.csv", 2)}
     assert rows[("lab/f.csv", 2)]["features"][0] == 9.4 and rows[("lab/f.csv", 2)]["label"] == 5.0
 
 
