@@ -30,3 +30,16 @@ def test_rank_within_crosses_chunks(spark):
         for i, (_, n) in enumerate(sorted(r for r in rows if r[0] == f)):
             want[(f, n)] = i + 1
     assert got == want
+
+
+def test_labelled_and_malformed_records_partition_all_records(spark):
+    from pyspark.sql import functions as F
+
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    labelled = ir.prepare_dataset(spark, data_dir).select("file_name", "line_no")
+    malformed = ir.malformed_records(spark, data_dir).select("file_name", "line_no").distinct()
+    assert labelled.join(malformed, ["file_name", "line_no"]).count() == 0
+    summary = ir.file_intake_summary(spark, data_dir).where("accepted")
+    totals = summary.agg(F.sum("records"), F.sum("labelled"), F.sum("quarantined")).first()
+    assert totals[0] == labelled.count() + malformed.count()
+    assert totals[1] == labelled.count() and totals[2] == malformed.count()
