@@ -38,3 +38,29 @@ def test_confusion_counts_match_evaluated_rows(spark, folder):
     rows = pr.eval_metrics_by_model(spark, folder).select("model_id", "rows")
     joined = per_model.join(rows, "model_id", "full")
     assert joined.where(F.col("n").isNull() | F.col("rows").isNull() | (F.col("n") != F.col("rows"))).count() == 0
+
+
+def test_latest_predictions_is_idempotent(spark, folder, scratch_dir):
+    once = pr.latest_predictions(spark, folder)
+    again_dir = os.path.join(scratch_dir, "tables")
+    once.write.parquet(os.path.join(again_dir, "predictions.parquet"))
+    twice = pr.latest_predictions(spark, again_dir)
+    assert once.exceptAll(twice).count() == 0 and twice.exceptAll(once).count() == 0
+
+
+def test_clean_notes_lose_only_quotes(spark, folder):
+    notes = read_table(spark, folder, "wine_samples").select("sample_id", "taster_note").dropDuplicates(["sample_id"])
+    joined = sr.sanitize_notes(spark, folder).join(notes, "sample_id")
+    bad = joined.where(
+        F.length("note_clean") != F.length("taster_note") - (F.length("taster_note") - F.length(F.replace("taster_note", F.lit('"'), F.lit(""))))
+    )
+    assert bad.count() == 0
+    assert joined.where(F.col("taster_note").isNull() != F.col("note_clean").isNull()).count() == 0
+
+
+def test_header_repair_is_idempotent(spark, folder):
+    from sommelier.functions.text import repair_name
+    from sommelier.plans import intake_reports as ir
+
+    repaired = ir.header_repair(spark, folder)
+    assert repaired.where(repair_name("repaired") != F.col("repaired")).count() == 0
