@@ -126,3 +126,29 @@ def test_prepare_frame_from_delimited(spark, scratch_dir):
     assert {r["label"] for r in rows} <= {5.0, 6.0, 7.0}
     with pytest.raises(ValueError):
         prepare_frame(read_delimited(spark, path).drop("alcohol"))
+
+
+def test_command_line_runs_a_report(scratch_dir):
+    import subprocess
+    import sys
+
+    out = os.path.join(scratch_dir, "labels")
+    small = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    repo = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    # The web UI stays off for the test's own Spark process.
+    env = dict(
+        os.environ,
+        PYTHONPATH=repo,
+        PYSPARK_SUBMIT_ARGS="--master local[2] --conf spark.ui.enabled=false pyspark-shell",
+    )
+    done = subprocess.run(
+        [sys.executable, "-m", "sommelier", "run", "label_distribution", small, "--out", out],
+        env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert done.returncode == 0, done.stderr[-2000:]
+    assert any(name.endswith(".parquet") for name in os.listdir(out))
+    bad = subprocess.run(
+        [sys.executable, "-m", "sommelier", "run", "no_such_report", small],
+        env=env, capture_output=True, text=True, timeout=600,
+    )
+    assert bad.returncode != 0 and "unknown job or report" in bad.stderr
