@@ -12,6 +12,7 @@ result is written as Parquet, otherwise the first rows are printed.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from pyspark.sql import SparkSession
@@ -22,11 +23,14 @@ MODULES = (intake_reports, sample_reports, prediction_reports, training)
 
 
 def job(name: str):
-    """The job or report function called ``name``."""
+    """The job or report function called ``name``: one defined in a plans
+    module whose first parameters are ``(spark, data_dir)``."""
     for module in MODULES:
         fn = getattr(module, name, None)
-        if callable(fn) and not name.startswith("_") and fn.__module__ == module.__name__:
-            return fn
+        if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", None) == module.__name__:
+            params = list(inspect.signature(fn).parameters)
+            if params[:2] == ["spark", "data_dir"]:
+                return fn
     raise SystemExit(f"unknown job or report: {name}")
 
 
