@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sommelier.llm.storage import stored
-from sommelier.llm.textbytes import pieces
+from sommelier.llm.textbytes import PIECE_BYTES, pieces
 from sommelier.llm.tokens import encoder
 
 #: Partitions whose open windows are merged together.
@@ -117,7 +117,7 @@ def pack_documents(
         arrow = None
         for batch in batches:
             arrow = batch.schema.field(0).type
-            for first, last, data, bounds in pieces(batch.column(1)):
+            for first, last, data, bounds in pieces(batch.column(1), PIECE_BYTES // 2):
                 names = batch.column(0)[first:last].to_pylist()
                 for name, ids in zip(names, encode.rows(data, bounds), strict=True):
                     windows.add(name, len(ids) + 1, np.r_[ids, np.uint32(end_id)])

@@ -17,7 +17,7 @@ from sommelier.llm.textbytes import byte_values, row_ranges, runs
 
 SPACED = byte_values(outside=" \t\n\r", fold_case=False)
 #: Words whose ids a worker remembers.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 _PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([.,;:!?]*)")
 
 
@@ -34,44 +34,46 @@ class WordEncoder:
         self.ends = np.zeros(self.full.get_vocab_size(with_added_tokens=True) + 1, bool)
         for token, number in self.full.get_vocab().items():
             self.ends[number] = token.endswith("</w>")
+        self.stems: dict[str, bytes] = {}
         self._forget()
 
     def _forget(self) -> None:
         self.slots: dict[int, int] = {}
-        self.stems: dict[str, np.ndarray] = {}
         self.flat = np.empty(1 << 20, np.uint32)
         self.offsets = np.zeros(1 << 18, np.int64)
         self.used = 0
 
     def _plain(self, stems: list[str]) -> None:
+        """Remember the ids of words of lower-case letters."""
+        if len(self.stems) > REMEMBERED:
+            self.stems = {}
         lines = [" ".join(stems[k : k + 200]) for k in range(0, len(stems), 200)]
         for k, line in enumerate(self.letters.encode_batch_fast(lines, add_special_tokens=False)):
             ids = np.array(line.ids, np.uint32)
-            parts = np.split(ids, np.flatnonzero(self.ends[ids])[:-1] + 1)
-            own = stems[200 * k : 200 * k + 200]
-            if len(parts) != len(own):
+            cuts = [0, *(4 * np.flatnonzero(self.ends[ids]) + 4).tolist()]
+            own, ids = stems[200 * k : 200 * k + 200], ids.tobytes()
+            if len(cuts) != len(own) + 1:
                 raise ValueError("the tokenizer does not mark the end of each word")
-            self.stems.update(zip(own, parts, strict=True))
+            self.stems.update(zip(own, [ids[a:b] for a, b in zip(cuts, cuts[1:])], strict=True))
 
     def _learn(self, hashes: list[int], words: list[str]) -> None:
-        split = [_PLAIN.fullmatch(w.lower()) for w in words]
-        self._plain(list({m[1] for m in split if m} - self.stems.keys()))
-        odd = [m[2] if m else w for w, m in zip(words, split, strict=True) if not m or m[2]]
-        odd = list(set(odd))
-        rest = dict(zip(odd, (e.ids for e in self.full.encode_batch_fast(odd, add_special_tokens=False)), strict=True))
-        found = []
-        for word, m in zip(words, split, strict=True):
-            found.append(self.stems[m[1]] if m else rest[word])
-            if m and m[2]:
-                found[-1] = np.r_[found[-1], rest[m[2]]]
-        slot, lengths = len(self.slots), [len(x) for x in found]
-        ids = np.concatenate([np.asarray(x, np.uint32) for x in found])
+        split = [m.groups() if (m := _PLAIN.fullmatch(w.lower())) else (None, w) for w in words]
+        wanted = {stem for stem, _ in split if stem}
+        known = {stem: self.stems[stem] for stem in wanted & self.stems.keys()}
+        self._plain(list(wanted - known.keys()))
+        stems = self.stems if self.stems.keys() >= wanted else self.stems | known
+        odd = list({rest for _, rest in split if rest})
+        rests = {w: np.array(e.ids, np.uint32).tobytes() for w, e in zip(odd, self.full.encode_batch_fast(odd, add_special_tokens=False), strict=True)}
+        rests[""] = stems[None] = b""
+        found = [stems[stem] + rests[rest] for stem, rest in split]
+        del stems[None]
+        slot, ids = len(self.slots), np.frombuffer(b"".join(found), np.uint32)
         while self.used + len(ids) > len(self.flat):
             self.flat = np.r_[self.flat, np.empty_like(self.flat)]
         while slot + len(found) >= len(self.offsets):
             self.offsets = np.r_[self.offsets, np.zeros_like(self.offsets)]
         self.flat[self.used : self.used + len(ids)] = ids
-        self.offsets[slot + 1 : slot + len(found) + 1] = self.used + np.cumsum(lengths)
+        self.offsets[slot + 1 : slot + len(found) + 1] = self.used + np.cumsum([len(x) // 4 for x in found])
         self.used += len(ids)
         self.slots.update(zip(hashes, range(slot, slot + len(found)), strict=True))
 
