@@ -58,7 +58,6 @@ def frequent_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarr
         map_arrow(texts.select("text"), count, "token long, n long")
         .groupBy("token")
         .agg(F.sum("n").alias("n"))
-        .where(F.col("n") > CROWD)
         .orderBy(F.desc("n"), "token")
         .limit(FREQUENT)
         .toPandas()
@@ -139,25 +138,30 @@ def _verify(percent: int):
     return verify
 
 
-def candidates(prefixes: DataFrame) -> DataFrame:
+def candidates(heads: DataFrame, percent: int) -> DataFrame:
     """Links ``(a, b)`` that hold every pair which may be similar in one family.
 
-    ``prefixes`` has a row per set and prefix token: ``token, doc, matches``.
+    ``heads`` has a row per set: ``doc, n, matches, prefix``.  Common tokens
+    outside both prefixes lie behind the prefix that ends first, so what the
+    longer rest of the two sets cannot supply must be shared in the prefixes.
     """
-    dealt = prefixes.repartition("token")
-    met = dealt.groupBy("token").agg(F.count("*").alias("n"), F.min("doc").alias("least")).where("n > 1")
+    dealt = heads.select(F.explode("prefix").alias("token"), "doc").repartition("token")
+    met = dealt.groupBy("token").agg(F.count("*").alias("holders"), F.min("doc").alias("least")).where("holders > 1")
     met = stored(dealt.join(met, "token"), "shared-prefixes")
-    few = met.where(F.col("n") <= CROWD).select("token", "doc", "matches")
+    few = met.where(F.col("holders") <= CROWD).join(heads.selectExpr("doc", "n", "matches", "n - size(prefix) rest"), "doc")
+    sides = [few.selectExpr("token", f"doc {x}", f"n n{x}", f"rest r{x}", f"matches m{x}") for x in "ab"]
+    similar_size = f"a < b and 100 * least(na, nb) >= {percent} * greatest(na, nb)"
+    common = f"ceil({percent} * (na + nb) / {100 + percent}) - greatest(ra, rb)"
     pairs = (
-        few.selectExpr("token", "doc a", "matches ma")
-        .join(few.selectExpr("token", "doc b", "matches mb"), "token")
-        .where("a < b")
+        sides[0]
+        .join(sides[1], "token")
+        .where(similar_size)
         .groupBy("a", "b")
-        .agg(F.count("*").alias("shared"), F.min(F.least("ma", "mb")).alias("needed"))
+        .agg(F.count("*").alias("shared"), F.max(F.expr(f"greatest(least(ma, mb), {common})")).alias("needed"))
         .where("shared >= needed")
         .select("a", "b")
     )
-    crowds = met.where((F.col("n") > CROWD) & (F.col("doc") > F.col("least"))).selectExpr("doc a", "least b").distinct()
+    crowds = met.where((F.col("holders") > CROWD) & (F.col("doc") > F.col("least"))).selectExpr("doc a", "least b").distinct()
     return pairs.unionByName(crowds)
 
 
@@ -199,8 +203,7 @@ def similar_documents(
     classes = described.where("n > 0").groupBy("n", "x", "y").agg(F.min("doc_id").alias("doc")).where("doc is not null")
     classes = stored(classes, "shingle-classes")
     heads = described.join(classes.selectExpr("doc doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    prefixes = heads.selectExpr("explode(prefix) token", "doc_id doc", "matches")
-    families = components(candidates(prefixes)).selectExpr("node doc_id", "component family")
+    families = components(candidates(heads.selectExpr("doc_id doc", "n", "matches", "prefix"), percent)).selectExpr("node doc_id", "component family")
 
     def shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [s.tobytes() for s in shingle_sets(batch.column(2), size, WORDS)]
