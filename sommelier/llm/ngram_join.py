@@ -32,6 +32,8 @@ FREQUENT = 1 << 17
 MOST_MATCHES = 4
 #: Shingles that are verified together in one group.
 BLOCK_SHINGLES = 2_000_000
+#: Bits of the filter that keeps documents without candidates out of a shuffle.
+FILTER_BITS = 1 << 24
 
 
 def _overlap(size: int, percent: int) -> int:
@@ -205,12 +207,17 @@ def similar_documents(
     heads = described.join(classes.selectExpr("doc doc_id"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     families = components(candidates(heads.selectExpr("doc_id doc", "n", "matches", "prefix"), percent)).selectExpr("node doc_id", "component family")
 
+    families = stored(families, "families")
+    wanted = _id_filter(families)
+
     def shingles(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = [s.tobytes() for s in shingle_sets(batch.column(2), size, WORDS)]
-        return pa.record_batch([batch.column(0), batch.column(1), pa.array(sets, pa.binary())], names=["doc", "family", "tokens"])
+        batch = batch.filter(pa.array(wanted[batch.column(2).to_numpy()]))
+        sets = [s.tobytes() for s in shingle_sets(batch.column(1), size, WORDS)]
+        return pa.record_batch([batch.column(0), pa.array(sets, pa.binary())], names=["doc", "tokens"])
 
-    members = texts.join(families, "doc_id").select("doc_id", "family", "text")
-    members = stored(map_arrow(members, shingles, "doc long, family long, tokens binary").dropDuplicates(["doc"]), "shingle-sets")
+    placed = texts.where("doc_id is not null").withColumn("place", _place("doc_id"))
+    members = map_arrow(placed, shingles, "doc long, tokens binary").join(families.withColumnRenamed("doc_id", "doc"), "doc")
+    members = stored(members.dropDuplicates(["doc"]), "shingle-sets")
     links = verified_links(members, percent)
     merged = components(links).selectExpr("node doc", "component")
     classes = classes.join(merged, "doc", "left").select("n", "x", "y", F.coalesce("component", "doc").alias("component"))
@@ -221,6 +228,22 @@ def similar_documents(
     )
 
 
+def _place(column: str):
+    return F.pmod(F.xxhash64(column), F.lit(FILTER_BITS))
+
+
+def _id_filter(families: DataFrame) -> np.ndarray:
+    """A Bloom filter of fixed size over the ids: true at the places of all of
+    them, and of few others."""
+    place = _place("doc_id") + 1
+    parts = families.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits"))
+    wanted = np.zeros(FILTER_BITS, bool)
+    for row in parts.collect():
+        bits = np.unpackbits(np.frombuffer(row["bits"], np.uint8), bitorder="little").astype(bool)
+        wanted[(row["part"] - 1) * len(bits) : row["part"] * len(bits)] = bits
+    return wanted
+
+
 def verified_links(members: DataFrame, percent: int) -> DataFrame:
     """Links that connect the similar sets of each family.
 
