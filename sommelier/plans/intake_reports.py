@@ -41,10 +41,9 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Type of every header column of every file, inferred from its
     non-empty values as a header-and-inference CSV read would."""
     lines = _lines(spark, data_dir)
-    side = intake.SideLines(lines)
-    hdr = side.headers()
-    recs = intake.records(lines, side).select("file_name", intake.split_fields("text").alias("fields"))
-    width = side.side(hdr.select("file_name", F.size("columns").alias("n_header")))
+    hdr = intake.headers(lines)
+    recs = intake.records(lines).select("file_name", intake.split_fields("text").alias("fields"))
+    width = hdr.select("file_name", F.size("columns").alias("n_header"))
     values = (
         recs.join(width, "file_name")
         .select("file_name", "n_header", F.posexplode("fields").alias("pos", "raw"))
@@ -64,21 +63,36 @@ def csv_infer_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def prepare_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def prepare_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Labelled rows of every received file: header repaired, columns bound
-    by name, eleven features in vector order and the grade as label."""
-    return intake.labelled_rows(intake.bound_records(_lines(spark, data_dir)))
+    by name, eleven features in vector order and the grade as label.
+
+    Files are parsed once.  The records of accepted files that cannot become
+    labelled rows are written to ``quarantine`` beside the ``labelled`` rows,
+    one row per reason; the written labelled rows are returned.
+    """
+    out = job_dir(spark, "prepare_dataset", out_dir)
+    bound = intake.bound_records(_lines(spark, data_dir)).where("accepted").persist(StorageLevel.DISK_ONLY)
+    try:
+        intake.labelled_rows(bound).write.mode("overwrite").parquet(f"{out}/labelled")
+        _problems(bound).write.mode("overwrite").parquet(f"{out}/quarantine")
+    finally:
+        bound.unpersist()
+    return spark.read.parquet(f"{out}/labelled")
 
 
 def prepare_files(lines: DataFrame) -> DataFrame:
-    """:func:`prepare_dataset` over an already selected line table."""
+    """The labelled rows of a line table, without writing anything."""
     return intake.labelled_rows(intake.bound_records(lines))
 
 
 def malformed_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records of accepted files that cannot become labelled rows, one row
     per record, reason and column."""
-    bound = intake.bound_records(_lines(spark, data_dir)).where(F.col("accepted"))
+    return _problems(intake.bound_records(_lines(spark, data_dir)).where("accepted"))
+
+
+def _problems(bound: DataFrame) -> DataFrame:
     problems = bound.select("file_name", "line_no", F.explode(intake.record_problems()).alias("p"))
     return problems.select("file_name", "line_no", F.col("p.reason").alias("reason"), F.col("p.column").alias("column"))
 
@@ -93,13 +107,12 @@ def file_intake_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             F.bool_and(F.when(F.col("line") != "", F.col("line").endswith("\r"))), F.lit(True)
         ).alias("crlf"),
     )
-    side = intake.SideLines(lines)
-    bound = intake.bound_records(lines, side)
+    bound = intake.bound_records(lines)
     per_file = bound.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("records"),
         F.count(F.when(F.col("accepted") & intake.labelled_condition(), F.lit(1))).alias("labelled"),
     )
-    accepted = intake.header_checks(side.headers()).select("file_name", "accepted")
+    accepted = intake.header_checks(intake.headers(lines)).select("file_name", "accepted")
     j = physical.join(accepted, "file_name", "left").join(per_file, "file_name", "left")
     records = F.coalesce(F.col("records"), F.lit(0).cast("long"))
     labelled = F.coalesce(F.col("labelled"), F.lit(0).cast("long"))
@@ -121,7 +134,7 @@ def preview_rows(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     ``orderBy(...).limit(n)`` plans as a top-n per partition, not a sort of
     all rows.
     """
-    return prepare_dataset(spark, data_dir).orderBy("file_name", "line_no").limit(n)
+    return prepare_files(_lines(spark, data_dir)).orderBy("file_name", "line_no").limit(n)
 
 
 def _all_null() -> F.Column:
@@ -141,14 +154,13 @@ def intake_typed(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     first two share one parse; callers writing both should persist
     :func:`typed_records` instead (see :func:`write_intake_tables`).
     """
-    side = intake.SideLines(lines)
-    typed = typed_records(lines, side)
-    return typed.where(~_all_null()), _quarantine(typed), rejected_files(side)
+    typed = typed_records(lines)
+    return typed.where(~_all_null()), _quarantine(typed), rejected_files(lines)
 
 
-def typed_records(lines: DataFrame, side: intake.SideLines | None = None) -> DataFrame:
+def typed_records(lines: DataFrame) -> DataFrame:
     """Every record of accepted files with typed measurements and grade."""
-    bound = intake.bound_records(lines, side).where(F.col("accepted"))
+    bound = intake.bound_records(lines).where(F.col("accepted"))
     return bound.select(
         "file_name",
         "line_no",
@@ -161,9 +173,9 @@ def _quarantine(typed: DataFrame) -> DataFrame:
     return typed.where(_all_null()).select("file_name", "line_no", F.lit("no_values").alias("reason"))
 
 
-def rejected_files(side: intake.SideLines) -> DataFrame:
+def rejected_files(lines: DataFrame) -> DataFrame:
     """Files lacking a required column or with clashing names, with why."""
-    checks = intake.header_checks(side.headers())
+    checks = intake.header_checks(intake.headers(lines))
     return checks.where(~F.col("accepted")).select(
         "file_name",
         F.concat_ws(
@@ -177,15 +189,13 @@ def rejected_files(side: intake.SideLines) -> DataFrame:
 def write_intake_tables(lines: DataFrame, typed_dir: str, quarantine_dir: str, rejected_dir: str) -> None:
     """Parse received files once and write the typed rows, the quarantined
     records and the rejected files, each replacing earlier output."""
-    side = intake.SideLines(lines)
-    typed = typed_records(lines, side).persist(StorageLevel.MEMORY_AND_DISK)
+    typed = typed_records(lines).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         typed.where(~_all_null()).write.mode("overwrite").parquet(typed_dir)
         _quarantine(typed).write.mode("overwrite").parquet(quarantine_dir)
-        rejected_files(side).write.mode("overwrite").parquet(rejected_dir)
+        rejected_files(lines).write.mode("overwrite").parquet(rejected_dir)
     finally:
         typed.unpersist()
-        side.release()
 
 
 def intake_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -223,7 +233,7 @@ def sanitize_files_job(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 
 # DuckDB restatement of record assembly, used by the tests to check the
-# intake reports: a running count of odd-quote lines marks continuation
+# intake reports: lines that open and close a quoted field mark continuation
 # lines, and a running count of record starts numbers the records.
 def _required_list() -> str:
     from sommelier.schema import REQUIRED_COLUMNS
@@ -245,10 +255,17 @@ hv AS (SELECT file_name, columns,
            lambda x: len(list_filter(columns, lambda y: y = x)) > 1))) AS clashing
        FROM h),
 hc AS (SELECT *, len(missing) = 0 AND len(clashing) = 0 AS accepted FROM hv),
-b AS (SELECT file_name, line_no, text,
-        (length(text) - length(replace(text, '"', ''))) % 2 AS odd FROM l WHERE line_no > 1),
-p AS (SELECT *, coalesce(sum(odd) OVER (PARTITION BY file_name ORDER BY line_no
-        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) % 2 AS inside FROM b),
+b AS (SELECT file_name, line_no, text, (length(text) - length(replace(text, '"', ''))) % 2 AS odd,
+        regexp_matches(text, '^([^"]|"")*"(;|$)') AS closes FROM l WHERE line_no > 1),
+quoted AS (SELECT file_name, line_no, closes, row_number() OVER w AS rank FROM b WHERE odd = 1
+      WINDOW w AS (PARTITION BY file_name ORDER BY line_no)),
+turns AS (SELECT file_name, line_no, (rank - coalesce(max(CASE WHEN NOT closes THEN rank END)
+        OVER (PARTITION BY file_name ORDER BY line_no), 1)) % 2 AS turn FROM quoted),
+steps AS (SELECT file_name, line_no, CASE WHEN turn = 1 THEN -1
+        WHEN lead(turn) OVER (PARTITION BY file_name ORDER BY line_no) = 1 THEN 1 ELSE 0 END AS step FROM turns),
+p AS (SELECT b.*, coalesce(sum(coalesce(step, 0)) OVER (PARTITION BY b.file_name ORDER BY b.line_no
+        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS inside
+      FROM b LEFT JOIN steps ON b.file_name = steps.file_name AND b.line_no = steps.line_no),
 s AS (SELECT *, sum(CASE WHEN inside = 0 THEN 1 ELSE 0 END) OVER (PARTITION BY file_name ORDER BY line_no
         ROWS UNBOUNDED PRECEDING) AS rec FROM p),
 r AS (SELECT file_name, min(line_no) AS line_no, string_agg(text, chr(10) ORDER BY line_no) AS text,

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sommelier.functions.vectors import argmax, array_total, utc_month
-from sommelier.operators.joins import broadcast_when_small
 from sommelier.operators.metrics import (
     class_stats,
     confusion_counts,
@@ -22,9 +21,6 @@ from sommelier.operators.scores import graded_scores, one_score_per
 from sommelier.schema import FEATURES
 from sommelier.sources.tables import read_table
 
-# Registered models form a small catalogue; it is broadcast up to this many
-# rows and joined by shuffle beyond.
-REGISTRY_BROADCAST_ROWS = 100_000
 
 
 def _tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -282,15 +278,14 @@ def prediction_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     distinct_rows = predictions.groupBy(
         "model_id", "sample_id", "scored_at", "prediction", "probability"
     ).agg(F.count(F.lit(1)).alias("k"))
-    flagged = distinct_rows.join(broadcast_when_small(registry, REGISTRY_BROADCAST_ROWS), "model_id", "left")
+    flagged = distinct_rows.join(registry, "model_id", "left")
     prob, pred, k = F.col("probability"), F.col("prediction"), F.col("k")
 
     def weighted(cond: F.Column) -> F.Column:
         return F.sum(F.when(cond, k).otherwise(F.lit(0)))
 
-    wrong_length = prob.isNotNull() & (
-        F.col("num_classes").isNull() | (F.size(prob) != F.col("num_classes"))
-    )
+    # Every row of a model that is not registered counts, with or without probabilities.
+    wrong_length = F.col("num_classes").isNull() | (prob.isNotNull() & (F.size(prob) != F.col("num_classes")))
     per_sample = flagged.groupBy("model_id", "sample_id").agg(
         F.sum(k).alias("rows"),
         F.sum(k - 1).alias("copy_rows"),
@@ -318,7 +313,7 @@ j AS (SELECT d.*, r.num_classes,
 SELECT model_id, CAST(sum(k) AS BIGINT) AS rows, CAST(sum(k - 1) AS BIGINT) AS copy_rows,
   CAST(sum(CASE WHEN prediction IS NULL THEN k ELSE 0 END) AS BIGINT) AS null_prediction,
   CAST(sum(CASE WHEN probability IS NULL THEN k ELSE 0 END) AS BIGINT) AS null_probability,
-  CAST(sum(CASE WHEN probability IS NOT NULL AND (num_classes IS NULL OR len(probability) <> num_classes)
+  CAST(sum(CASE WHEN num_classes IS NULL OR (probability IS NOT NULL AND len(probability) <> num_classes)
            THEN k ELSE 0 END) AS BIGINT) AS wrong_length,
   CAST(sum(CASE WHEN prediction IS NOT NULL AND probability IS NOT NULL
             AND prediction <> list_position(probability, list_max(probability)) - 1

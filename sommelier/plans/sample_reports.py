@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sommelier.functions.text import sanitize
-from sommelier.operators.joins import broadcast_when_small
 from sommelier.operators.samples import (
     assemble,
     cast_measurements,
@@ -34,9 +33,6 @@ QUANTILE_PROBS = (0.01, 0.25, 0.5, 0.75, 0.99)
 # percentile_approx accuracy: rank error at most n / 10000, well inside the
 # stated bound of 0.001 * n.
 QUANTILE_ACCURACY = 10000
-# Groups of repeated measurements are broadcast to the sample scan up to
-# this many groups and joined by shuffle beyond.
-REPEATED_GROUPS_BROADCAST_ROWS = 1_000_000
 # HLL sketch size for distinct counts: 2^14 registers, a relative standard
 # error near 0.8%, so the 5% bound sits about six errors out.
 DISTINCT_LG_K = 14
@@ -238,7 +234,6 @@ def repeated_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
         .where(F.col("samples") >= 2)
         .select(*[F.col(k).alias(f"_{k}") for k in keys])
     )
-    repeated = broadcast_when_small(repeated, REPEATED_GROUPS_BROADCAST_ROWS)
     match = None
     for k in keys:
         cond = s[k].eqNullSafe(repeated[f"_{k}"])

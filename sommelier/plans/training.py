@@ -363,25 +363,25 @@ def score_intake_files(
     pattern: str | None = None,
 ) -> DataFrame:
     """Score every record of received files whose eleven features are
-    numbers, graded or not, and write one prediction per record.
+    numbers, graded or not, and write one prediction per record.  Files may
+    lack the grade column.
 
     Records that cannot be scored are written to a quarantine beside the
     predictions.  The model's stored feature order and count are checked
     before scoring.  Without ``model_dir`` a model is first trained on the
-    stored samples.  Returns the written predictions:
+    graded files with :func:`train_job`.  Returns the written predictions:
     ``file_name, line_no, quality, prediction, probability``.
     """
     if pattern is not None:
         glob_to_regex(pattern)
     out = job_dir(spark, "score_intake", out_dir)
     if model_dir is None:
-        _, model_dir = train_on_samples(spark, data_dir)
+        _, model_dir = train_model(spark, data_dir)
     model = load_checked(spark, model_dir)
     lines = _intake_lines(spark, data_dir, pattern)
-    side = intake.SideLines(lines)
     # Records are parsed once for the predictions and the quarantine.
     bound = (
-        intake.bound_records(lines, side)
+        intake.bound_records(lines, graded=False)
         .where(F.col("accepted"))
         .drop("fields")
         .persist(StorageLevel.MEMORY_AND_DISK)
@@ -401,5 +401,4 @@ def score_intake_files(
         quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     finally:
         bound.unpersist()
-        side.release()
     return spark.read.parquet(f"{out}/predictions")

@@ -4,22 +4,16 @@ A file's text is its lines in ``line_no`` order.  Line 1 is the header; the
 other lines form ``;``-delimited records, where a ``"``-quoted field may
 hold a ``;`` or a line break, so one record can span several lines.
 
-Assembling records needs to know, for every line, whether an earlier line
-of the same file left a quote open.  Only lines with an odd number of quote
-characters change that state, and they are rare.  One scan therefore picks
-the "side lines" (headers and odd-quote lines), keeps and counts them, and
-pairs each opening line with the next closing line of its file: with one
-window per file when the counted side table is small, else with a
-two-level prefix count over fixed chunks of line numbers so no window spans
-a whole file.  Lines outside any pair are complete records by themselves
-and are never grouped.  When every pair joins exactly two lines, both texts
-are side lines and the multi-line records are built without a second pass
-over the line table; longer or unclosed spans are joined back to the scan.
+Only lines with an odd number of quotes open or close such a field.  They are
+ranked per file in chunks of line numbers, so that no task holds a whole file,
+and each line that opens a field is paired with the next one that can close it.
+A quote that is never closed is plain text: its line stands alone and the lines
+after it are read as usual.  Everything is one lazy plan; adaptive execution
+chooses the joins by the sizes it meets.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -34,7 +28,6 @@ from sommelier.functions.text import (
     unquote,
     whole_in_range,
 )
-from sommelier.operators.layout import spread_small_scan
 from sommelier.schema import (
     FEATURES,
     INT_MEASUREMENTS,
@@ -48,9 +41,9 @@ from sommelier.schema import (
 
 # Lines per chunk of the two-level prefix count.
 LINE_CHUNK = 1 << 16
-# Per-file and per-line side tables are broadcast up to this many rows and
-# joined by shuffle beyond.
-SIDE_TABLE_BROADCAST_ROWS = 2_000_000
+# A line that can end a quoted field: its first unpaired quote is followed by a
+# delimiter or by the end of the line.
+CLOSING_PATTERN = r'\A(?:[^"]++|"")*+"(?:;|\z)'
 
 
 def _quote_count(text: Column) -> Column:
@@ -83,110 +76,26 @@ def body_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-class SideLines:
-    """The few lines the parser needs whole: every header and every data
-    line with an odd number of quotes.
-
-    One scan selects them; they are kept in memory (spilling to disk) and
-    counted once, and that count decides whether the tables derived from
-    them are broadcast to the scan of all lines or joined by shuffle.
-    """
-
-    def __init__(self, lines: DataFrame, max_broadcast_rows: int | None = None):
-        if max_broadcast_rows is None:
-            max_broadcast_rows = SIDE_TABLE_BROADCAST_ROWS
-        text = strip_cr("line")
-        picked = lines.where((F.col("line_no") == 1) | (_quote_count(F.col("line")) % 2 == 1))
-        self.rows = picked.select("file_name", "line_no", text.alias("text")).persist(
-            StorageLevel.MEMORY_AND_DISK
-        )
-        self.max_broadcast_rows = max_broadcast_rows
-        self.small = self.rows.count() <= max_broadcast_rows
-        # Lines inside closed multi-line records; known after span_kinds().
-        self.members_small = False
-        self._paired: DataFrame | None = None
-        self._kinds: tuple[int, int] | None = None
-
-    def span_kinds(self) -> tuple[int, int]:
-        """Numbers of quoted line breaks: all of them, and those that do not
-        join exactly two lines (longer or never closed)."""
-        if self._kinds is None:
-            self.spans()
-            row = self._paired.agg(
-                F.count(F.lit(1)).alias("all"),
-                F.count(F.when(F.col("close").isNull() | (F.col("close") != F.col("open") + 1), F.lit(1))).alias("long"),
-                F.sum(F.col("close") - F.col("open") + 1).alias("member_lines"),
-            ).first()
-            self._kinds = (int(row["all"]), int(row["long"]))
-            self.members_small = (row["member_lines"] or 0) <= self.max_broadcast_rows
-        return self._kinds
-
-    def two_line_records(self) -> DataFrame:
-        """Records made of an opening and the following closing line, built
-        from the side table alone."""
-        self.spans()
-        first = self.rows.select("file_name", F.col("line_no").alias("open"), F.col("text").alias("t1"))
-        second = self.rows.select("file_name", F.col("line_no").alias("close"), F.col("text").alias("t2"))
-        return (
-            self._paired.join(first, ["file_name", "open"])
-            .join(second, ["file_name", "close"])
-            .select(
-                "file_name",
-                F.col("open").alias("line_no"),
-                F.concat_ws("\n", "t1", "t2").alias("text"),
-                F.lit(2).cast("long").alias("physical_lines"),
-            )
-        )
-
-    def release(self) -> None:
-        """Drop the kept side tables."""
-        if self._paired is not None:
-            self._paired.unpersist()
-        self.rows.unpersist()
-
-    def side(self, df: DataFrame) -> DataFrame:
-        return F.broadcast(df) if self.small else df
-
-    def headers(self) -> DataFrame:
-        h = self.rows.where(F.col("line_no") == 1)
-        return h.select(
-            "file_name",
-            F.transform(F.split(F.col("text"), ";", -1), repair_name).alias("columns"),
-        )
-
-    def spans(self) -> tuple[DataFrame, DataFrame]:
-        """Closed multi-line records as ``(file_name, line_no, record_line)``
-        for each of their lines, and unclosed ones as ``(file_name, open)``
-        (a quote never closed runs to the end of its file)."""
-        if self._paired is None:
-            odd = self.rows.where(F.col("line_no") > 1).select("file_name", "line_no")
-            if self.small:
-                # The side table is proven small, so one window per file is
-                # bounded by its row count: rank and next odd line at once.
-                w = Window.partitionBy("file_name").orderBy("line_no")
-                paired = odd.select(
-                    "file_name",
-                    F.col("line_no").alias("open"),
-                    F.row_number().over(w).alias("rank"),
-                    F.lead("line_no").over(w).alias("close"),
-                ).where(F.col("rank") % 2 == 1)
-            else:
-                ranked = rank_within(odd, "file_name", "line_no")
-                opens = ranked.where(F.col("rank") % 2 == 1).select(
-                    "file_name", "rank", F.col("line_no").alias("open")
-                )
-                closes = ranked.where(F.col("rank") % 2 == 0).select(
-                    "file_name", (F.col("rank") - 1).alias("rank"), F.col("line_no").alias("close")
-                )
-                paired = opens.join(closes, ["file_name", "rank"], "left")
-            self._paired = paired.select("file_name", "open", "close").persist(StorageLevel.MEMORY_AND_DISK)
-        members = self._paired.where(F.col("close").isNotNull()).select(
-            "file_name",
-            F.explode(F.sequence("open", "close")).alias("line_no"),
-            F.col("open").alias("record_line"),
-        )
-        unclosed = self._paired.where(F.col("close").isNull()).select("file_name", "open")
-        return members, unclosed
+def quoted_breaks(lines: DataFrame) -> DataFrame:
+    """``(file_name, line_no, record_line)`` of every line inside a record
+    that spans several, with the record's first line."""
+    odd = body_lines(lines).where(_quote_count(F.col("text")) % 2 == 1)
+    odd = odd.select("file_name", "line_no", F.col("text").rlike(CLOSING_PATTERN).alias("closes"))
+    ranked = rank_within(odd, "file_name", "line_no").withColumn("_chunk", F.floor(F.col("line_no") / LINE_CHUNK))
+    # Ranks alternate between opening and closing from the last line that can
+    # only open; that line is found in two levels, as the ranks are.
+    ranked = ranked.withColumn("_open", F.when(~F.col("closes"), F.col("rank")))
+    earlier = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    last = ranked.groupBy("file_name", "_chunk").agg(F.max("_open").alias("_last"))
+    last = last.select("file_name", "_chunk", F.max("_last").over(earlier).alias("_before"))
+    within = Window.partitionBy("file_name", "_chunk").orderBy("line_no")
+    start = F.coalesce(F.greatest(F.max("_open").over(within), F.col("_before")), F.lit(1))
+    turns = ranked.join(last, ["file_name", "_chunk"]).withColumn("turn", (F.col("rank") - start) % 2)
+    opening = turns.where("turn = 0").select("file_name", "rank", F.col("line_no").alias("open"))
+    closing = turns.where("turn = 1").select("file_name", (F.col("rank") - 1).alias("rank"), F.col("line_no").alias("close"))
+    return opening.join(closing, ["file_name", "rank"]).select(
+        "file_name", F.explode(F.sequence("open", "close")).alias("line_no"), F.col("open").alias("record_line")
+    )
 
 
 def headers(lines: DataFrame) -> DataFrame:
@@ -199,53 +108,33 @@ def headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def records(lines: DataFrame, side: SideLines | None = None) -> DataFrame:
+def records(lines: DataFrame) -> DataFrame:
     """Data records ``(file_name, line_no, text, physical_lines)``.
 
     ``line_no`` is the record's first physical line; the text of a record
     spanning lines joins them with ``\\n``.  Blank lines are not records.
     """
-    side = side or SideLines(lines)
-    body = body_lines(spread_small_scan(lines))
-    spans, long_spans = side.span_kinds()
-    if spans == 0:
-        # No quoted line breaks: every non-blank line is a record.
-        return body.where(F.col("text") != "").withColumn("physical_lines", F.lit(1).cast("long"))
-    members, unclosed = side.spans()
-    # Members are every line of a closed multi-line record: their number was
-    # counted with the spans and decides the broadcast on its own.
-    members = F.broadcast(members) if side.members_small else members
-    tagged = body.join(members, ["file_name", "line_no"], "left")
-    tail = side.side(unclosed.withColumnRenamed("file_name", "_file"))
-    tagged = tagged.join(
-        tail, (tagged["file_name"] == tail["_file"]) & (tagged["line_no"] >= tail["open"]), "left"
-    ).select("file_name", "line_no", "text", F.coalesce("record_line", "open").alias("record_line"))
+    tagged = body_lines(lines).join(quoted_breaks(lines), ["file_name", "line_no"], "left")
     single = tagged.where(F.col("record_line").isNull() & (F.col("text") != "")).select(
         "file_name", "line_no", "text", F.lit(1).cast("long").alias("physical_lines")
     )
-    if long_spans == 0:
-        # Both lines of every multi-line record are side lines: no second
-        # pass over the line table is needed.
-        return single.unionByName(side.two_line_records())
+    parts = F.array_sort(F.collect_list(F.struct("line_no", "text")))
     multi = (
         tagged.where(F.col("record_line").isNotNull())
         .groupBy("file_name", F.col("record_line").alias("line_no"))
         .agg(
-            F.array_join(
-                F.transform(
-                    F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda x: x["text"]
-                ),
-                "\n",
-            ).alias("text"),
+            F.array_join(F.transform(parts, lambda x: x["text"]), "\n").alias("text"),
             F.count(F.lit(1)).alias("physical_lines"),
         )
     )
     return single.unionByName(multi)
 
 
-def header_checks(hdr: DataFrame) -> DataFrame:
+def header_checks(hdr: DataFrame, graded: bool = True) -> DataFrame:
     """Validate repaired headers against the required columns.
 
+    Without ``graded`` a file may lack the grade and still be accepted.
+
     Adds ``missing`` (required names absent, in required order),
     ``clashing`` (names occurring more than once, sorted), ``extra`` (other
     names in header order), ``reordered`` and ``accepted``.
@@ -253,6 +142,7 @@ def header_checks(hdr: DataFrame) -> DataFrame:
     cols = F.col("columns")
     required = F.array(*[F.lit(c) for c in REQUIRED_COLUMNS])
     missing = F.filter(required, lambda x: ~F.array_contains(cols, x))
+    needed = missing if graded else F.array_remove(missing, TARGET)
     clashing = F.array_sort(
         F.array_distinct(F.filter(cols, lambda x: F.size(F.filter(cols, lambda y: y == x)) > 1))
     )
@@ -266,7 +156,7 @@ def header_checks(hdr: DataFrame) -> DataFrame:
         clashing.alias("clashing"),
         extra.alias("extra"),
         (seen != expected).alias("reordered"),
-        ((F.size(missing) == 0) & (F.size(clashing) == 0)).alias("accepted"),
+        ((F.size(needed) == 0) & (F.size(clashing) == 0)).alias("accepted"),
     )
 
 
@@ -288,7 +178,7 @@ def num_col(c: str) -> str:
     return f"{c}__num"
 
 
-def bound_records(lines: DataFrame, side_lines: SideLines | None = None) -> DataFrame:
+def bound_records(lines: DataFrame, graded: bool = True) -> DataFrame:
     """Records with their file's header, bound by repaired name.
 
     Columns: ``file_name, line_no, physical_lines, accepted, fields,
@@ -297,11 +187,8 @@ def bound_records(lines: DataFrame, side_lines: SideLines | None = None) -> Data
     record is too short); and for each required column ``<name>__num``, the
     value as a double when it is a decimal number after trimming spaces.
     """
-    side_lines = side_lines or SideLines(lines)
-    checks = header_checks(side_lines.headers())
-    recs = records(lines, side_lines)
-    side = side_lines.side(checks.select("file_name", "columns", "accepted"))
-    j = recs.join(side, "file_name").select(
+    checks = header_checks(headers(lines), graded).select("file_name", "columns", "accepted")
+    j = records(lines).join(checks, "file_name").select(
         "file_name", F.col("line_no").cast("int").alias("line_no"), "physical_lines", "columns", "accepted", "text"
     )
     j = computed_once(j, F.transform(split_fields("text"), unquote).alias("fields")).drop("text")

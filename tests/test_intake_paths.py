@@ -1,5 +1,4 @@
-"""The intake parser gives the same records whether its side tables are
-broadcast or joined by shuffle, and whatever the chunk size of the
+"""The intake parser gives the same records whatever the chunk size of its
 two-level line ranking."""
 
 import os
@@ -10,9 +9,8 @@ from sommelier.plans import intake_reports as ir
 from sommelier.sources import intake
 
 
-def test_shuffle_path_matches_oracle(spark, monkeypatch):
+def test_small_chunks_match_sql(spark, monkeypatch):
     data_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    monkeypatch.setattr(intake, "SIDE_TABLE_BROADCAST_ROWS", 0)
     monkeypatch.setattr(intake, "LINE_CHUNK", 7)
     assert_same(ir.prepare_dataset(spark, data_dir), data_dir, ir.PREPARE_DATASET_SQL)
     assert_same(ir.file_intake_summary(spark, data_dir), data_dir, ir.FILE_INTAKE_SUMMARY_SQL)
