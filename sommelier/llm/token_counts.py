@@ -23,6 +23,8 @@ from sommelier.llm.tokens import WordEncoder, encoder
 #: Characters after which a segment ends at the next white space.
 SEGMENT = 256
 _SEGMENT = re.compile(rf"(?s).{{1,{SEGMENT}}}[^ \t\n\r]*")
+#: Texts whose segments are encoded in one go.
+TOGETHER = 500
 EDITS = "array<struct<start:long, end:long, text:string>>"
 
 
@@ -102,10 +104,12 @@ def count_trees(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text
 
     def build(batch: pa.RecordBatch) -> pa.RecordBatch:
         encode, chars, tokens = encoder(tokenizer), [], []
-        for text in batch.column(1):
-            segments = _SEGMENT.findall(text.as_py()) or [""]
-            chars.append(_sums(np.array([len(s) for s in segments])))
-            tokens.append(_sums(np.array(_count(encode, segments))))
+        for at in range(0, batch.num_rows, TOGETHER):
+            cut = [_SEGMENT.findall(text.as_py()) or [""] for text in batch.column(1)[at : at + TOGETHER]]
+            counts = np.array(_count(encode, [s for segments in cut for s in segments]))
+            ends = np.cumsum([len(segments) for segments in cut])
+            chars += [_sums(np.array([len(s) for s in segments])) for segments in cut]
+            tokens += [_sums(own) for own in np.split(counts, ends[:-1])]
         trees = [pa.array(x, pa.list_(pa.int64())) for x in (chars, tokens)]
         return pa.record_batch([*batch.columns, *trees], names=[*batch.schema.names, "chars", "tokens"])
 
