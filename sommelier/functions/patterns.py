@@ -12,8 +12,8 @@ def glob_to_regex(pattern: str) -> str:
     """Translate a glob into an anchored regular expression.
 
     ``*`` matches within one path segment, ``**`` across segments, ``?`` one
-    character other than ``/``, ``[...]`` a character class and ``{a,b}``
-    either alternative.
+    character other than ``/``, ``[...]`` a character class, ``[!...]`` any other character and
+    ``{a,b}`` either alternative.
     """
     if not isinstance(pattern, str) or not pattern:
         raise ValueError(f"invalid file pattern: {pattern!r}")
@@ -32,7 +32,8 @@ def glob_to_regex(pattern: str) -> str:
             end = pattern.find("]", i + 1)
             if end < 0:
                 raise ValueError(f"unclosed character class in {pattern!r}")
-            out.append("[" + pattern[i + 1 : end].replace("\\", "\\\\") + "]")
+            members = pattern[i + 1 : end].replace("\\", "\\\\")
+            out.append("[^" + members[1:] + "]" if members.startswith("!") else "[" + members + "]")
             i = end
         elif ch == "{":
             depth += 1

@@ -23,25 +23,26 @@ def sample_grades(samples: DataFrame, extra: Sequence[F.Column | str] = ()) -> D
     return (
         samples.select("sample_id", TARGET, *extra)
         .where(valid_grade())
-        .dropDuplicates(["sample_id"])
+        .distinct()
     )
 
 
 def one_score_per(
     predictions: DataFrame,
     keys: Sequence[str] = ("model_id", "sample_id"),
-    with_probability: bool = False,
+    with_confidence: bool = False,
 ) -> DataFrame:
     """One non-null stored prediction per ``keys``.
 
-    With ``with_probability`` only rows that also carry a probability vector
-    count, and the vector is kept.
+    With ``with_confidence`` only rows that also carry class probabilities
+    count, and the largest is kept as ``confidence``.  It is taken before the
+    shuffle, so that no probability vector is moved.
     """
     rows = predictions.where(F.col("prediction").isNotNull())
     values = [F.first("prediction").alias("prediction")]
-    if with_probability:
-        rows = rows.where(F.col("probability").isNotNull())
-        values.append(F.first("probability").alias("probability"))
+    if with_confidence:
+        rows = rows.withColumn("confidence", F.array_max("probability")).where(F.col("confidence").isNotNull())
+        values.append(F.first("confidence").alias("confidence"))
     return rows.groupBy(*keys).agg(*values)
 
 
@@ -49,15 +50,15 @@ def graded_scores(
     predictions: DataFrame,
     samples: DataFrame,
     keys: Sequence[str] = ("model_id", "sample_id"),
-    with_probability: bool = False,
+    with_confidence: bool = False,
     sample_columns: Sequence[F.Column | str] = (),
 ) -> DataFrame:
     """Stored scores matched with the true grade of their sample.
 
     Scores of unknown samples and of samples without a valid grade are left
-    out.  Columns: ``keys..., prediction, [probability,] label`` where label
+    out.  Columns: ``keys..., prediction, [confidence,] label`` where label
     is the grade as int, plus any ``sample_columns`` of the sample.
     """
-    scores = one_score_per(predictions, keys, with_probability)
+    scores = one_score_per(predictions, keys, with_confidence)
     grades = sample_grades(samples, sample_columns).withColumn("label", F.col(TARGET).cast("int")).drop(TARGET)
     return scores.join(grades, "sample_id")

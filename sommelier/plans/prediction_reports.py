@@ -155,12 +155,12 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stated confidence against observed accuracy, per model and tenth of
     the top class probability."""
     predictions, samples = _tables(spark, data_dir)
-    scored = graded_scores(predictions, samples, with_probability=True)
-    conf = F.array_max("probability")
+    scored = graded_scores(predictions, samples, with_confidence=True)
+    conf = F.col("confidence")
     binned = scored.select(
         "model_id",
         F.least(F.floor(conf * 10), F.lit(9)).cast("int").alias("bin"),
-        conf.alias("confidence"),
+        conf,
         (F.col("prediction") == F.col("label")).cast("double").alias("hit"),
     )
     return binned.groupBy("model_id", "bin").agg(
@@ -173,7 +173,7 @@ def calibration_table(spark: SparkSession, data_dir: str) -> DataFrame:
 CALIBRATION_TABLE_SQL = """
 WITH p AS (SELECT model_id, sample_id, any_value(prediction) AS prediction,
                   any_value(probability) AS probability
-           FROM predictions WHERE prediction IS NOT NULL AND probability IS NOT NULL
+           FROM predictions WHERE prediction IS NOT NULL AND list_max(probability) IS NOT NULL
            GROUP BY ALL),
 s AS (SELECT DISTINCT sample_id, quality FROM wine_samples WHERE quality BETWEEN 0 AND 99),
 c AS (SELECT model_id, list_max(probability) AS confidence,
@@ -270,30 +270,38 @@ def prediction_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     predictions that are not the most probable grade, probability sums and
     unknown samples.  All counts include copies.
 
-    Copies are collapsed first into distinct rows with a multiplicity, so a
-    rewritten batch adds no rows to any later join.
+    Each row is first reduced to what is wrong with it.  Copies are then
+    collapsed into distinct rows with a multiplicity, so that no probability
+    vector is shuffled and a rewritten batch adds no rows to any later join.
     """
     predictions, samples = _tables(spark, data_dir)
     registry = read_table(spark, data_dir, "model_registry").select("model_id", "num_classes")
-    distinct_rows = predictions.groupBy(
-        "model_id", "sample_id", "scored_at", "prediction", "probability"
-    ).agg(F.count(F.lit(1)).alias("k"))
-    flagged = distinct_rows.join(registry, "model_id", "left")
     prob, pred, k = F.col("probability"), F.col("prediction"), F.col("k")
+    checked = predictions.select(
+        "model_id",
+        "sample_id",
+        "scored_at",
+        "prediction",
+        F.when(prob.isNotNull(), F.size(prob)).alias("length"),
+        (pred.isNotNull() & prob.isNotNull() & (pred != argmax(prob))).alias("not_argmax"),
+        (prob.isNotNull() & (F.abs(array_total(prob) - 1.0) > 1e-5)).alias("sum_off"),
+    )
+    distinct_rows = checked.groupBy(*checked.columns).agg(F.count(F.lit(1)).alias("k"))
+    flagged = distinct_rows.join(registry, "model_id", "left")
 
     def weighted(cond: F.Column) -> F.Column:
         return F.sum(F.when(cond, k).otherwise(F.lit(0)))
 
     # Every row of a model that is not registered counts, with or without probabilities.
-    wrong_length = F.col("num_classes").isNull() | (prob.isNotNull() & (F.size(prob) != F.col("num_classes")))
+    wrong_length = F.col("num_classes").isNull() | (F.col("length") != F.col("num_classes"))
     per_sample = flagged.groupBy("model_id", "sample_id").agg(
         F.sum(k).alias("rows"),
         F.sum(k - 1).alias("copy_rows"),
         weighted(pred.isNull()).alias("null_prediction"),
-        weighted(prob.isNull()).alias("null_probability"),
+        weighted(F.col("length").isNull()).alias("null_probability"),
         weighted(wrong_length).alias("wrong_length"),
-        weighted(pred.isNotNull() & prob.isNotNull() & (pred != argmax(prob))).alias("not_argmax"),
-        weighted(prob.isNotNull() & (F.abs(array_total(prob) - 1.0) > 1e-5)).alias("sum_off"),
+        weighted(F.col("not_argmax")).alias("not_argmax"),
+        weighted(F.col("sum_off")).alias("sum_off"),
     )
     known = samples.select("sample_id").distinct().withColumn("known", F.lit(True))
     joined = per_sample.join(known, "sample_id", "left")

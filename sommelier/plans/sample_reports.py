@@ -199,15 +199,9 @@ def distinct_samples_approx(spark: SparkSession, data_dir: str) -> DataFrame:
 def redelivered_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples delivered more than once, with their number of copies."""
     s = _samples(spark, data_dir).select("sample_id", "source_file", "loaded_at")
-    return (
-        s.groupBy("sample_id")
-        .agg(
-            F.count(F.lit(1)).alias("copies"),
-            F.first("source_file").alias("source_file"),
-            F.first("loaded_at").alias("loaded_at"),
-        )
-        .where(F.col("copies") > 1)
-    )
+    # Copies are equal in every column; text among the keys keeps the aggregate hashed.
+    copies = s.groupBy("sample_id", "source_file", "loaded_at").agg(F.count(F.lit(1)).alias("copies"))
+    return copies.where("copies > 1").select("sample_id", "copies", "source_file", "loaded_at")
 
 
 REDELIVERED_SAMPLES_SQL = """
@@ -264,8 +258,7 @@ def grade_mix_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per delivery file: distinct, graded and eligible samples and the
     mean grade.  The per-file aggregate is combined map-side, so a file
     holding a large share of all rows does not land on one task whole."""
-    s = _samples(spark, data_dir).select("source_file", *_measure_cols())
-    s = s.dropDuplicates(["sample_id"])
+    s = _samples(spark, data_dir).select("source_file", *_measure_cols()).distinct()
     return s.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("samples"),
         F.count(F.when(valid_grade(), F.lit(1))).alias("graded"),
@@ -302,11 +295,10 @@ def late_loads_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded more than 30 days after sampling, and the mean and largest lag in
     days, so late deliveries are seen before they shift a training window.
 
-    Copies are collapsed by ``sample_id`` first; the per-file aggregate is
+    Copies are collapsed first; the per-file aggregate is
     then combined map-side.
     """
-    s = _samples(spark, data_dir).select("sample_id", "source_file", "sampled_at", "loaded_at")
-    s = s.dropDuplicates(["sample_id"])
+    s = _samples(spark, data_dir).select("sample_id", "source_file", "sampled_at", "loaded_at").distinct()
     lag = (F.unix_micros("loaded_at") - F.unix_micros("sampled_at")) / F.lit(86_400_000_000.0)
     return s.groupBy("source_file").agg(
         F.count(F.lit(1)).alias("samples"),
@@ -330,7 +322,7 @@ FROM s GROUP BY source_file
 
 def sanitize_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Taster notes with double quotes deleted and spaces turned into '_'."""
-    s = _samples(spark, data_dir).select("sample_id", "taster_note").dropDuplicates(["sample_id"])
+    s = _samples(spark, data_dir).select("sample_id", "taster_note").distinct()
     return s.select("sample_id", sanitize("taster_note").alias("note_clean"))
 
 
@@ -343,15 +335,14 @@ FROM wine_samples
 def unscored_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Samples with complete measurements that no model has scored yet.
 
-    Both sides are aggregated on ``sample_id`` first, so the anti join reuses
-    their hash partitioning and adds no shuffle of its own.
+    Copies and repeat scores are collapsed map-side before the anti join.
     """
     s = (
         _samples(spark, data_dir)
         .select("sample_id", "source_file", "loaded_at", *MEASUREMENTS)
         .where(measurements_complete())
         .select("sample_id", "source_file", "loaded_at")
-        .dropDuplicates(["sample_id"])
+        .distinct()
     )
     scored = (
         read_table(spark, data_dir, "predictions")

@@ -211,16 +211,13 @@ def holdout_evaluation(
     All figures come from one scoring pass over every eligible sample and
     one grouped count by split, label and prediction.
     """
-    # The eligible samples feed both the fit and the scoring pass, so they
-    # are de-duplicated once and kept; the small result is collected before
-    # they are released.
-    labelled = eligible_samples(read_table(spark, data_dir, "wine_samples")).persist(
-        StorageLevel.MEMORY_AND_DISK
-    )
+    labelled = eligible_samples(read_table(spark, data_dir, "wine_samples"))
+    model, _ = fo.fit_forest(labelled.where(F.col("sample_id") % 5 != 0), ["sample_id"], settings)
+    scored = fo.predict(model, labelled.withColumn("split", _holdout_split()), keep=["split", "label"])
+    # Only the counts are kept: a row per split, label and prediction.
+    counts = confusion_counts(scored, ["split"]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model, _ = fo.fit_forest(labelled.where(F.col("sample_id") % 5 != 0), ["sample_id"], settings)
-        scored = fo.predict(model, labelled.withColumn("split", _holdout_split()), keep=["split", "label"])
-        stats = class_stats(confusion_counts(scored, ["split"]), ["split"])
+        stats = class_stats(counts, ["split"])
         # The per-class table has at most 2 x classes rows.
         everything = Window.partitionBy()
         top = F.max(
@@ -235,7 +232,7 @@ def holdout_evaluation(
         )
         rows = summary_metrics(stats, ["split"]).join(majority, "split").collect()
     finally:
-        labelled.unpersist()
+        counts.unpersist()
     return fo.literal_rows(
         spark,
         [(r["split"], r["rows"], r["accuracy"], r["weighted_f1"], r["majority_accuracy"]) for r in rows],

@@ -5,9 +5,9 @@ sample with streaming state, so rewritten copies and later repeat scores
 change nothing.  They are matched with the static table of graded samples
 (a stream-static join) and counted per model, true grade and predicted
 grade in a stateful aggregation.  The confusion counts are tiny; after every
-micro-batch the metrics are recomputed from the complete counts and the
-metrics table is overwritten, which makes a replayed batch harmless.  The
-checkpoint carries the de-duplication state and the counts across restarts.
+micro-batch the metrics are recomputed from the complete counts and written
+as a new version of the metrics table.  Readers take the newest whole version,
+and a replayed batch replaces its own.  The checkpoint carries the de-duplication state and the counts across restarts.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sommelier.operators.metrics import class_stats, summary_metrics
 from sommelier.operators.scores import sample_grades
 from sommelier.schema import TARGET
+from sommelier.session import job_dir
 
 PREDICTION_SCHEMA = (
     "model_id bigint, sample_id bigint, scored_at timestamp, prediction double, "
@@ -35,9 +36,14 @@ def start_metrics_stream(
     files_per_batch: int = 100,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start maintaining ``model_id, rows, accuracy, weighted_f1`` in the
-    Parquet table ``metrics_dir`` from prediction files landing in
-    ``source_dir``, matched with ``samples`` (the stored sample table)."""
+    """Start maintaining ``model_id, rows, accuracy, weighted_f1`` in
+    ``metrics_dir`` from prediction files landing in ``source_dir``, matched
+    with ``samples`` (the stored sample table); :func:`latest_metrics` reads them.
+
+    The grades of the samples are written once as a compact table that every
+    micro-batch joins; a restart takes the samples as they are then.  A new
+    checkpoint needs a new ``metrics_dir``.
+    """
     stream = (
         spark.readStream.schema(PREDICTION_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
@@ -49,6 +55,9 @@ def start_metrics_stream(
         .dropDuplicates(["model_id", "sample_id"])
     )
     grades = sample_grades(samples).select("sample_id", F.col(TARGET).cast("double").alias("label"))
+    grades_dir = job_dir(spark, "sample-grades")
+    grades.write.parquet(grades_dir)
+    grades = spark.read.schema(grades.schema).parquet(grades_dir)
     counts = (
         scores.join(grades, "sample_id")
         .groupBy("model_id", "label", "prediction")
@@ -57,7 +66,8 @@ def start_metrics_stream(
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         metrics = summary_metrics(class_stats(batch, ["model_id"]), ["model_id"])
-        metrics.write.mode("overwrite").parquet(metrics_dir)
+        # A row per model in one file, so that the version appears at once.
+        metrics.repartition(1).write.mode("overwrite").parquet(f"{metrics_dir}/version={batch_id}")
 
     writer = (
         counts.writeStream.outputMode("complete")
@@ -66,3 +76,10 @@ def start_metrics_stream(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
+
+
+def latest_metrics(spark: SparkSession, metrics_dir: str) -> DataFrame:
+    """The newest version of the metrics that a stream keeps in ``metrics_dir``."""
+    schema = "model_id bigint, rows bigint, accuracy double, weighted_f1 double, version bigint"
+    versions = spark.read.schema(schema).parquet(metrics_dir)
+    return versions.join(versions.agg(F.max("version").alias("version")), "version").drop("version")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from sommelier.plans.training import train_on_samples
 from sommelier.streaming.intake_stream import ingested, start_intake_stream
-from sommelier.streaming.metrics_stream import PREDICTION_SCHEMA, start_metrics_stream
+from sommelier.streaming.metrics_stream import PREDICTION_SCHEMA, latest_metrics, start_metrics_stream
 from sommelier.streaming.score_stream import SAMPLE_SCHEMA, start_score_stream
 
 
@@ -59,7 +59,7 @@ def test_metrics_stream_ignores_repeats(spark, scratch_dir):
     for wave in (wave1, wave2):
         spark.createDataFrame(wave, PREDICTION_SCHEMA).write.mode("append").parquet(source)
         _run(start_metrics_stream(spark, source, samples, metrics, ckpt))
-    row = spark.read.parquet(metrics).first()
+    (row,) = latest_metrics(spark, metrics).collect()
     assert row["model_id"] == 10 and row["rows"] == 3
     assert row["accuracy"] == pytest.approx(2 / 3)
     # Grade 5: support 1, predicted 2, correct 1; grade 6: support 1, correct 0;

@@ -71,6 +71,8 @@ def test_glob_to_regex():
     assert rx.match("inbox/a-lab/2019-05-01/x.csv")
     assert not rx.match("inbox/a-lab/2021-05-01/x.csv")
     assert not rx.match("inbox/a/b/2019-05-01/x.csv")
+    other = re.compile(glob_to_regex("lab-[!ab].csv"))
+    assert other.match("lab-c.csv") and other.match("lab-!.csv") and not other.match("lab-a.csv")
     assert re.compile(glob_to_regex("inbox/**")).match("inbox/a/b/c.csv")
     with pytest.raises(ValueError):
         glob_to_regex("a{b")
