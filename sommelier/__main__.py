@@ -17,9 +17,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from sommelier.plans import intake_reports, prediction_reports, sample_reports, training
+from sommelier.plans import curation, intake_reports, prediction_reports, sample_reports, training
 
-MODULES = (intake_reports, sample_reports, prediction_reports, training)
+MODULES = (intake_reports, sample_reports, curation, prediction_reports, training)
 
 
 def job(name: str):

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from sommelier.functions.patterns import glob_to_regex, matches
 from sommelier.operators import forest as fo
 from sommelier.operators.metrics import class_stats, confusion_counts, evaluate, summary_metrics
-from sommelier.operators.samples import eligible_samples, feature_array, measurements_complete
+from sommelier.operators.samples import assemble, eligible, eligible_samples, feature_array, measurements_complete
 from sommelier.plans.intake_reports import prepare_files
 from sommelier.schema import MEASUREMENTS, TARGET
 from sommelier.session import job_dir
@@ -240,6 +240,54 @@ def holdout_evaluation(
     )
 
 
+def retrain_and_promote(
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    test_from: str = "2024-01-01",
+    first_trained_until: str = "2022-01-01",
+    settings: fo.ForestSettings = fo.ForestSettings(),
+) -> DataFrame:
+    """Fit a challenger on the samples loaded before ``test_from`` (UTC) and let
+    it replace the model in use at ``model_dir`` only if its weighted F1 on the
+    later samples is greater.
+
+    Without ``model_dir`` the model in use is first fitted on the samples loaded
+    before ``first_trained_until``.  Returns a row for ``current`` and one for
+    ``challenger``.  Without training or test samples the job fails and the
+    model in use stays as it is.
+    """
+    settings.validate()
+    keys = ("sample_id", "loaded_at")
+    samples = read_table(spark, data_dir, "wine_samples").select(*keys, *MEASUREMENTS, TARGET)
+    labelled = assemble(samples.where(eligible()).distinct(), keys)
+
+    def before(day: str) -> F.Column:
+        return F.col("loaded_at") < F.lit(f"{day}T00:00:00Z").cast("timestamp")
+
+    test = labelled.where(~before(test_from))
+    if test.isEmpty():
+        raise ValueError(f"no samples loaded from {test_from} on to compare the models with")
+    path = job_dir(spark, "model", model_dir)
+    current_rows = None
+    if model_dir is None:
+        current, fitted = fo.fit_forest(labelled.where(before(first_trained_until)), ["sample_id"], settings)
+        fo.save_model(spark, current, path)
+        current_rows = fitted["rows"]
+    else:
+        current = load_checked(spark, path)
+    challenger, fitted = fo.fit_forest(labelled.where(before(test_from)), ["sample_id"], settings)
+    old, new = (evaluate(fo.predict(m, test, keep=["label"])).first() for m in (current, challenger))
+    promoted = new["weighted_f1"] > old["weighted_f1"]
+    if promoted:
+        fo.save_model(spark, challenger, path)
+    return fo.literal_rows(
+        spark,
+        [("current", current_rows, *old, False), ("challenger", fitted["rows"], *new, promoted)],
+        "model string, train_rows bigint, test_rows bigint, accuracy double, weighted_f1 double, promoted boolean",
+    )
+
+
 def model_roundtrip(
     spark: SparkSession,
     data_dir: str,
