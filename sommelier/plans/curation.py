@@ -100,27 +100,43 @@ def average_ranks(values: DataFrame) -> DataFrame:
 
 def pairwise_correlations(table: DataFrame, name: str) -> DataFrame:
     """``(column_a, column_b, rows, <name>)``: the linear correlation of every
-    pair of columns, null when either has fewer than two distinct values."""
-    varies = {c: F.min(c) < F.max(c) for c in COLUMNS}
-    spread = {c: F.stddev_pop(c) for c in COLUMNS}
+    pair of columns, null when either has fewer than two distinct values.
+
+    One pass finds the means, a second sums the products of deviations.
+    """
+    seen = table.agg(
+        *[F.avg(c).alias(f"mean_{c}") for c in COLUMNS], *[(F.min(c) < F.max(c)).alias(f"varies_{c}") for c in COLUMNS]
+    ).first()
+    deviation = {c: F.col(c) - F.lit(seen[f"mean_{c}"]).cast("double") for c in COLUMNS}
+    products = [*PAIRS, *((c, c) for c in COLUMNS)]
+    one = table.agg(
+        F.count(F.lit(1)).alias("rows"), *[F.sum(deviation[a] * deviation[b]).alias(f"{a}*{b}") for a, b in products]
+    )
     found = []
     for a, b in PAIRS:
-        r = F.when(varies[a] & varies[b], F.covar_pop(a, b) / (spread[a] * spread[b]))
-        bounded = F.when(r.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
-        found.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), bounded.alias(name)))
-    one = table.agg(F.count(F.lit(1)).alias("rows"), F.array(*found).alias("pairs"))
-    return one.select("rows", F.explode("pairs").alias("p")).select("p.column_a", "p.column_b", "rows", f"p.{name}")
+        r = F.lit(None).cast("double")
+        if seen[f"varies_{a}"] and seen[f"varies_{b}"]:
+            r = F.col(f"{a}*{b}") / F.sqrt(F.col(f"{a}*{a}")) / F.sqrt(F.col(f"{b}*{b}"))
+            r = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+        found.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), r.alias(name)))
+    pairs = one.select("rows", F.explode(F.array(*found)).alias("p"))
+    return pairs.select("p.column_a", "p.column_b", "rows", f"p.{name}")
 
 
 def measurement_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear and rank correlation of every pair of measurements, and of each
-    measurement with the grade, over complete :func:`curated` samples."""
-    clean = curated(read_table(spark, data_dir, "wine_samples"))
+    measurement with the grade, over complete :func:`curated` samples.
+
+    The samples and their ranks are written once, since both are read again."""
+    clean = curate_samples(spark, data_dir)
     table = clean.select("sample_id", *[F.col(c).cast("double").alias(c) for c in COLUMNS]).dropna()
     values = table.unpivot("sample_id", list(COLUMNS), "column", "value")
     ranked = values.join(average_ranks(values), ["column", "value"])
     ranks = ranked.groupBy("sample_id").agg(*[F.max(F.when(F.col("column") == c, F.col("rank"))).alias(c) for c in COLUMNS])
-    linear, monotone = pairwise_correlations(table, "pearson"), pairwise_correlations(ranks, "spearman")
+    path = job_dir(spark, "sample_ranks")
+    ranks.write.parquet(path)
+    linear = pairwise_correlations(table, "pearson")
+    monotone = pairwise_correlations(spark.read.parquet(path), "spearman")
     return linear.join(monotone.drop("rows"), ["column_a", "column_b"])
 
 

@@ -15,6 +15,7 @@ from sommelier.functions.text import sanitize
 from sommelier.schema import MEASUREMENTS, SAMPLE_REF, TARGET
 from sommelier.session import job_dir
 from sommelier.sources import intake
+from sommelier.sources.files import write_line_files
 from sommelier.sources.tables import read_table
 
 
@@ -218,18 +219,16 @@ def sanitize_files_job(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Clean every received file as text (quotes deleted, spaces to '_') and
     write each as ``Sanitized_<name>`` beside its input name.
 
-    The cleaned files are written, overwriting, as a line table of the same
-    shape as the input; the returned DataFrame is that written table, whose
-    distinct ``file_name`` values are the written paths.
+    The files are written below ``out_dir``, replacing earlier ones.  Returns
+    their lines: ``file_name`` (the path below ``out_dir``), ``line_no, line``.
     """
-    out = job_dir(spark, "sanitize_files", out_dir)
     cleaned = _lines(spark, data_dir).select(
         sanitized_name(F.col("file_name")).alias("file_name"),
         "line_no",
         sanitize("line").alias("line"),
     )
-    cleaned.write.mode("overwrite").parquet(f"{out}/sanitized_lines")
-    return spark.read.parquet(f"{out}/sanitized_lines")
+    write_line_files(cleaned, job_dir(spark, "sanitize_files", out_dir))
+    return cleaned
 
 
 # DuckDB restatement of record assembly, used by the tests to check the

@@ -80,6 +80,28 @@ def test_sanitize_text_files(spark, scratch_dir):
     assert [r["value"] for r in spark.read.option("lineSep", "\n").text(again).collect()] == lines
 
 
+def test_sanitize_files_job_writes_each_file(spark, scratch_dir):
+    from sommelier.plans.intake_reports import sanitize_files_job
+
+    # Made-up lines: a byte-order mark, a carriage return, quotes, an empty line.
+    lines = [("in/a/v.csv", 2, '1; "2"\r'), ("in/a/v.csv", 1, "\ufeffa b;c\r"), ("w x.csv", 1, ""), ("w x.csv", 2, "é é")]
+    spark.createDataFrame(lines, "file_name string, line_no int, line string").write.parquet(
+        os.path.join(scratch_dir, "intake_lines.parquet")
+    )
+    out = os.path.join(scratch_dir, "out")
+    _write(os.path.join(out, "in/a/Sanitized_v.csv"), "an earlier and much longer file that must be gone afterwards\n")
+    for _ in range(2):
+        returned = sanitize_files_job(spark, scratch_dir, out)
+        names = {r["file_name"] for r in returned.collect()}
+        assert names == {"in/a/Sanitized_v.csv", "Sanitized_w x.csv"}
+        found = {}
+        for name in names:
+            with open(os.path.join(out, name), encoding="utf-8", newline="") as fh:
+                found[name] = fh.read()
+        assert found == {"in/a/Sanitized_v.csv": "\ufeffa_b;c\r\n1;_2\r\n", "Sanitized_w x.csv": "\né_é\n"}
+    assert sorted(os.listdir(os.path.join(out, "in/a"))) == ["Sanitized_v.csv"]
+
+
 def test_read_delimited_missing_path(spark, scratch_dir):
     with pytest.raises(AnalysisException):
         read_delimited(spark, os.path.join(scratch_dir, "nothing-here.csv"))
