@@ -93,6 +93,15 @@ def test_lines_leave_later_documents_only(spark):
     assert {tuple(r) for r in got.collect()} == {(1, rows[0][1], 0), (2, "new", 4), (3, rows[2][1], 0), (4, None, 0), (None, a, 0), (5, "", 1)}
 
 
+def test_short_lines_leave_later_documents_too(spark):
+    names = [f"n{k}" for k in range(40)]
+    texts = ["All rights reserved.\n \nRoses are red", "new\n \nAll rights reserved.", "yes\nno", "yes\nno", "\n".join(names), "\n".join(["own", *names[::-1], *names[:3] * 2])]
+    got = remove_repeated_lines(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r["doc_id"]: (r["text"], r["lines_removed"]) for r in got.collect()} == {
+        0: (texts[0], 0), 1: ("new\n ", 1), 2: (texts[2], 0), 3: ("", 2), 4: (texts[4], 0), 5: ("own", 46)
+    }
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 16))
