@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from sommelier.llm import language, quality, toxicity
 from sommelier.llm.components import components
 from sommelier.llm.decontaminate import find_passages
@@ -102,6 +103,13 @@ def test_short_lines_leave_later_documents_too(spark):
     }
 
 
+def test_copies_with_blank_lines_leave_the_corpus(spark):
+    text = "one paragraph\n\nanother paragraph\n\n\nthe last one"
+    rows = [(1, text), (2, text), (3, text + "\n\nand more"), (4, None), (5, "\n\n")]
+    got = corpus_pipeline.new_lines(spark, spark.createDataFrame(rows, "doc_id long, text string"), "")
+    assert {r["doc_id"]: (r["text"] or "").strip() for r in got.collect()} == {1: text, 3: "and more", 4: "", 5: ""}
+
+
 def test_vectors_match_all_pairs(spark):
     rng = np.random.default_rng(3)
     centres = rng.normal(size=(12, 16))
