@@ -4,12 +4,13 @@ Every language has a codeword of plus and minus ones.  One linear classifier
 per bit reads the byte n-grams of a text and predicts that bit; the language
 whose codeword loses least against all bits wins.  A wrong bit is outvoted by
 the others, and two codewords that fit about as well mark an ambiguous text.
+A text that no codeword fits is in none of the languages.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,10 @@ BUCKETS = 2048
 FITTED = 1000
 #: Loss that must separate the two best languages of a clear text.
 CLEAR = 0.1
+#: Parts of the fitted texts; each is judged by classifiers fitted on the others to see what loss is usual.
+PARTS = 5
+#: Loss allowed beyond that of nearly all of these texts.
+ROOM = 0.05
 UNKNOWN = "und"
 _LETTER = re.compile(r"[^\W\d_]")
 _FOLD = np.zeros(256, np.uint32)
@@ -66,6 +71,8 @@ class LanguageModel:
     codes: np.ndarray
     weights: np.ndarray
     trust: np.ndarray
+    #: Largest loss of a text in one of the languages.
+    limit: float = np.inf
 
     def losses(self, vectors: np.ndarray) -> np.ndarray:
         """Weighted hinge loss of every language's codeword."""
@@ -75,7 +82,11 @@ class LanguageModel:
 
 
 def fit(docs: DataFrame, text_column: str = "text", label_column: str = "lang", id_column: str = "doc_id") -> LanguageModel:
-    """Fit the bit classifiers on a sample of ``FITTED`` texts per language."""
+    """Fit the bit classifiers on a sample of ``FITTED`` texts per language.
+
+    The limit of the loss comes from texts that the classifiers judging them were
+    not fitted on.  With fewer than two languages there is none.
+    """
     rows = docs.select(F.col(id_column).alias("doc_id"), F.col(text_column).cast("string").alias("text"), F.col(label_column).alias("lang"))
     chosen = per_class(rows.where("text is not null"), "doc_id", "lang", FITTED)
 
@@ -92,10 +103,17 @@ def fit(docs: DataFrame, text_column: str = "text", label_column: str = "lang",
     x = np.c_[x, np.ones(len(x))]
     share = 1 / np.bincount(which)[which]
     wanted = codes[which]
-    ridge = (x * share[:, None]).T @ x + 1e-3 * np.eye(x.shape[1])
-    weights = np.linalg.solve(ridge, (x * share[:, None]).T @ wanted)
+    part = np.arange(len(x)) % PARTS
+    sums = [((x[part == k] * share[part == k, None]).T @ np.c_[x, wanted][part == k]) for k in range(PARTS)]
+
+    def solved(total: np.ndarray) -> np.ndarray:
+        return np.linalg.solve(total[:, : x.shape[1]] + 1e-3 * np.eye(x.shape[1]), total[:, x.shape[1] :])
+
+    weights = solved(sum(sums))
     right = (np.sign(x @ weights) == wanted).T @ share / share.sum()
-    return LanguageModel(languages.tolist(), codes, weights, np.maximum(1e-3, 2 * right - 1))
+    model = LanguageModel(languages.tolist(), codes, weights, np.maximum(1e-3, 2 * right - 1))
+    usual = [replace(model, weights=solved(sum(sums) - sums[k])).losses(x[part == k, :-1]).min(axis=1) for k in range(PARTS) if (part == k).any()]
+    return replace(model, limit=float(np.quantile(np.concatenate(usual), 0.999)) + ROOM)
 
 
 def _blocks(column: pa.Array, rows: int = 512):
@@ -107,14 +125,15 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
     """The language of every text.
 
     Returns one row per row of ``docs``: ``doc_id``, ``lang_pred``, ``score``
-    (0 to 1) and ``ambiguous``, true where two languages fit about as well.
-    Texts that are null or have no letter are ``und`` with score 0, as are all
-    texts if the model knows no language.  Other columns are ignored.
+    (0 to 1), ``ambiguous``, true where two languages fit about as well, and
+    ``fits``, false where even the best language does not.  Texts that are null
+    or have no letter are ``und`` with score 0 and fit none, as are all texts if
+    the model knows no language.  Other columns are ignored.
     """
     kind = docs.schema[id_column].dataType.simpleString()
 
     def decide(batch: pa.RecordBatch) -> pa.RecordBatch:
-        names, scores, unclear = [], [], []
+        names, scores, unclear, fits = [], [], [], []
         for _, _, data, bounds in _blocks(batch.column(1)):
             loss = model.losses(features(data, bounds)) if model.languages else np.zeros((len(bounds) - 1, 1))
             order = np.sort(loss, axis=1)
@@ -123,10 +142,12 @@ def identify(docs: DataFrame, model: LanguageModel, id_column: str = "doc_id", t
             names += [model.languages[k] if model.languages else UNKNOWN for k in best]
             scores += (chance.max(axis=1) / chance.sum(axis=1)).tolist()
             unclear += (order[:, 1] - order[:, 0] < CLEAR).tolist() if loss.shape[1] > 1 else [False] * len(loss)
+            fits += (order[:, 0] <= model.limit).tolist()
         for k, text in enumerate(batch.column(1)):
             if not model.languages or not _LETTER.search(text.as_py() or ""):
-                names[k], scores[k], unclear[k] = UNKNOWN, 0.0, False
-        return pa.record_batch([batch.column(0), pa.array(names), pa.array(scores), pa.array(unclear)], names=["doc_id", "lang_pred", "score", "ambiguous"])
+                names[k], scores[k], unclear[k], fits[k] = UNKNOWN, 0.0, False, False
+        columns = [batch.column(0), *map(pa.array, (names, scores, unclear, fits))]
+        return pa.record_batch(columns, names=["doc_id", "lang_pred", "score", "ambiguous", "fits"])
 
     texts = docs.select(id_column, F.col(text_column).cast("string"))
-    return map_arrow(texts, decide, f"doc_id {kind}, lang_pred string, score double, ambiguous boolean")
+    return map_arrow(texts, decide, f"doc_id {kind}, lang_pred string, score double, ambiguous boolean, fits boolean")

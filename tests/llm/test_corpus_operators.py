@@ -173,6 +173,16 @@ def test_personal_data_spans(spark):
     assert luhn("4111111111111111") and not luhn("4111111111111112") and mod97("GB82 WEST 1234 5698 7654 32")
 
 
+def test_texts_in_other_languages_leave_the_corpus(spark):
+    table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet")).select("doc_id", "text", "lang")
+    unlearned = F.when(F.col("lang") != "fr", F.col("lang")).alias("lang")
+    kept = corpus_pipeline.known_language(spark, table.select("doc_id", "text", unlearned), "").select("doc_id").join(table, "doc_id")
+    count = {r["lang"]: r["count"] for r in table.groupBy("lang").count().collect()}
+    left = {r["lang"]: r["count"] for r in kept.groupBy("lang").count().collect()}
+    assert left.pop("fr", 0) < 0.05 * count.pop("fr")
+    assert all(left[lang] > 0.998 * n for lang, n in count.items())
+
+
 def test_classifiers_on_held_out_documents(spark, docs):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     table, labels = (spark.read.parquet(f"{folder}/{t}.parquet") for t in ("documents", "labels"))
