@@ -50,7 +50,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts and places of personal data in every document.
 
     ``base_sha256`` digests the places of e-mail and IP addresses, card and
-    phone numbers; ``spans`` lists the places of every kind.
+    phone numbers; ``spans`` lists the places of every kind, and ``confidences``
+    how sure each of them is.
     """
     found = find_personal_data(read_table(spark, data_dir, "documents"))
     base = KINDS[:4]
@@ -66,6 +67,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
         *map(count, base),
         F.sha2(places(F.filter("spans", lambda s: s["kind"].isin(*base))), 256).alias("base_sha256"),
         places(F.col("spans")).alias("spans"),
+        F.col("spans.confidence").alias("confidences"),
     )
 
 

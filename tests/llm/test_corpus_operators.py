@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from sommelier.llm import language, quality, toxicity
+from sommelier.llm import language, quality, queries, toxicity
 from sommelier.llm.components import components
 from sommelier.llm.decontaminate import find_passages
 from sommelier.llm.line_dedup import remove_repeated_lines
@@ -173,6 +173,14 @@ def test_personal_data_spans(spark):
     assert luhn("4111111111111111") and not luhn("4111111111111112") and mod97("GB82 WEST 1234 5698 7654 32")
 
 
+def test_words_nearby_raise_the_confidence(spark, scratch_dir):
+    # Addresses made up for the test.
+    rows = [(1, "write to a.b@c.org"), (2, "my mail: a.b@c.org, server 1.2.3.4"), (3, "none")]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(os.path.join(scratch_dir, "documents.parquet"))
+    got = {r["doc_id"]: r["confidences"] for r in queries.personal_data(spark, scratch_dir).collect()}
+    assert got == {1: [0.9], 2: [0.95, 0.8], 3: []}
+
+
 def test_texts_in_other_languages_leave_the_corpus(spark):
     table = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1", "documents.parquet")).select("doc_id", "text", "lang")
     unlearned = F.when(F.col("lang") != "fr", F.col("lang")).alias("lang")
