@@ -19,9 +19,10 @@ DECIMAL_PATTERN = r"\A[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\z"
 WHOLE_PATTERN = r"\A[+-]?[0-9]+\z"
 
 # One delimited field after a leading ';': either a "-quoted field (with ""
-# as an escaped quote, which may hold ';' or line breaks) or plain text.  The
-# possessive parts keep the matcher from recursing once per character.
-FIELD_PATTERN = r';("(?:[^"]++|"")*+"|[^;]*)'
+# as an escaped quote, which may hold ';' or line breaks) or plain text, in which
+# quotes are text too.  The possessive parts keep the matcher from recursing once
+# per character.
+FIELD_PATTERN = r';("(?:[^"]++|"")*+"(?=;|\z)|[^;]*)'
 
 
 def _col(c: str | Column) -> Column:

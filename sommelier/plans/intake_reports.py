@@ -7,7 +7,6 @@ checkpoint directory) and returns a DataFrame.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +15,7 @@ from sommelier.schema import MEASUREMENTS, SAMPLE_REF, TARGET
 from sommelier.session import job_dir
 from sommelier.sources import intake
 from sommelier.sources.files import write_line_files
-from sommelier.sources.tables import read_table
+from sommelier.sources.tables import read_table, stored
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,12 +72,9 @@ def prepare_dataset(spark: SparkSession, data_dir: str, out_dir: str | None = No
     one row per reason; the written labelled rows are returned.
     """
     out = job_dir(spark, "prepare_dataset", out_dir)
-    bound = intake.bound_records(_lines(spark, data_dir)).where("accepted").persist(StorageLevel.DISK_ONLY)
-    try:
-        intake.labelled_rows(bound).write.mode("overwrite").parquet(f"{out}/labelled")
-        _problems(bound).write.mode("overwrite").parquet(f"{out}/quarantine")
-    finally:
-        bound.unpersist()
+    bound = stored(intake.bound_records(_lines(spark, data_dir)).where("accepted").drop("fields"), "parsed-records")
+    intake.labelled_rows(bound).write.mode("overwrite").parquet(f"{out}/labelled")
+    _problems(bound).write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/labelled")
 
 
@@ -152,7 +148,7 @@ def intake_typed(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     Typed rows keep partial records; a record whose measurements and grade
     are all null is quarantined.  Files lacking a required column or with
     two columns of one repaired name are rejected with the reason.  The
-    first two share one parse; callers writing both should persist
+    first two share one parse; callers writing both should store
     :func:`typed_records` instead (see :func:`write_intake_tables`).
     """
     typed = typed_records(lines)
@@ -190,13 +186,10 @@ def rejected_files(lines: DataFrame) -> DataFrame:
 def write_intake_tables(lines: DataFrame, typed_dir: str, quarantine_dir: str, rejected_dir: str) -> None:
     """Parse received files once and write the typed rows, the quarantined
     records and the rejected files, each replacing earlier output."""
-    typed = typed_records(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        typed.where(~_all_null()).write.mode("overwrite").parquet(typed_dir)
-        _quarantine(typed).write.mode("overwrite").parquet(quarantine_dir)
-        rejected_files(lines).write.mode("overwrite").parquet(rejected_dir)
-    finally:
-        typed.unpersist()
+    typed = stored(typed_records(lines), "typed-records")
+    typed.where(~_all_null()).write.mode("overwrite").parquet(typed_dir)
+    _quarantine(typed).write.mode("overwrite").parquet(quarantine_dir)
+    rejected_files(lines).write.mode("overwrite").parquet(rejected_dir)
 
 
 def intake_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -240,6 +233,8 @@ def _required_list() -> str:
     return "[" + ", ".join(f"'{c}'" for c in REQUIRED_COLUMNS) + "]"
 
 
+_INNER = '(?:[^"]|"")*'
+_WHOLE_FIELDS = f'(?:(?:"{_INNER}"|[^";][^;]*|);)*'
 _DECIMAL_RE = "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?'"
 
 INTAKE_RECORDS_SQL = f"""
@@ -254,17 +249,17 @@ hv AS (SELECT file_name, columns,
            lambda x: len(list_filter(columns, lambda y: y = x)) > 1))) AS clashing
        FROM h),
 hc AS (SELECT *, len(missing) = 0 AND len(clashing) = 0 AS accepted FROM hv),
-b AS (SELECT file_name, line_no, text, (length(text) - length(replace(text, '"', ''))) % 2 AS odd,
-        regexp_matches(text, '^([^"]|"")*"(;|$)') AS closes FROM l WHERE line_no > 1),
-quoted AS (SELECT file_name, line_no, closes, row_number() OVER w AS rank FROM b WHERE odd = 1
-      WINDOW w AS (PARTITION BY file_name ORDER BY line_no)),
-turns AS (SELECT file_name, line_no, (rank - coalesce(max(CASE WHEN NOT closes THEN rank END)
-        OVER (PARTITION BY file_name ORDER BY line_no), 1)) % 2 AS turn FROM quoted),
-steps AS (SELECT file_name, line_no, CASE WHEN turn = 1 THEN -1
-        WHEN lead(turn) OVER (PARTITION BY file_name ORDER BY line_no) = 1 THEN 1 ELSE 0 END AS step FROM turns),
-p AS (SELECT b.*, coalesce(sum(coalesce(step, 0)) OVER (PARTITION BY b.file_name ORDER BY b.line_no
+b AS (SELECT file_name, line_no, text, regexp_matches(text, '^{_WHOLE_FIELDS}"{_INNER}$') AS opens,
+        regexp_matches(text, '^{_INNER}"(;|$)') AS closes,
+        regexp_matches(text, '^{_INNER}";{_WHOLE_FIELDS}"{_INNER}$') AS reopens FROM l WHERE line_no > 1),
+marks AS (SELECT *, row_number() OVER w AS rank, opens AND coalesce(lead(closes) OVER w, false) AS may_open FROM b
+      WHERE opens OR (closes AND NOT reopens) WINDOW w AS (PARTITION BY file_name ORDER BY line_no)),
+turns AS (SELECT file_name, line_no, (rank + coalesce(last_value(
+        CASE WHEN NOT closes OR reopens OR NOT may_open THEN (rank + may_open::INT) % 2 END IGNORE NULLS)
+        OVER (PARTITION BY file_name ORDER BY line_no), 0)) % 2 AS open FROM marks),
+p AS (SELECT b.*, coalesce(last_value(open IGNORE NULLS) OVER (PARTITION BY b.file_name ORDER BY b.line_no
         ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS inside
-      FROM b LEFT JOIN steps ON b.file_name = steps.file_name AND b.line_no = steps.line_no),
+      FROM b LEFT JOIN turns ON b.file_name = turns.file_name AND b.line_no = turns.line_no),
 s AS (SELECT *, sum(CASE WHEN inside = 0 THEN 1 ELSE 0 END) OVER (PARTITION BY file_name ORDER BY line_no
         ROWS UNBOUNDED PRECEDING) AS rec FROM p),
 r AS (SELECT file_name, min(line_no) AS line_no, string_agg(text, chr(10) ORDER BY line_no) AS text,

@@ -20,7 +20,7 @@ from sommelier.schema import MEASUREMENTS, TARGET
 from sommelier.session import job_dir
 from sommelier.sources import intake
 from sommelier.sources.files import read_lab_files
-from sommelier.sources.tables import read_table
+from sommelier.sources.tables import read_table, stored
 
 INTAKE_KEYS = ("file_name", "line_no")
 # Partition count of the shuffled copy used to check repeatable training.
@@ -425,12 +425,7 @@ def score_intake_files(
     model = load_checked(spark, model_dir)
     lines = _intake_lines(spark, data_dir, pattern)
     # Records are parsed once for the predictions and the quarantine.
-    bound = (
-        intake.bound_records(lines, graded=False)
-        .where(F.col("accepted"))
-        .drop("fields")
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
+    bound = stored(intake.bound_records(lines, graded=False).where("accepted").drop("fields"), "parsed-records")
     scorable = intake.scorable_condition()
     quality = F.col(intake.num_col(TARGET))
     rows = bound.where(scorable).select(
@@ -441,9 +436,6 @@ def score_intake_files(
     )
     predictions = fo.predict(model, rows, keep=["file_name", "line_no", TARGET])
     quarantine = bound.where(~scorable).select("file_name", "line_no")
-    try:
-        predictions.write.mode("overwrite").parquet(f"{out}/predictions")
-        quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
-    finally:
-        bound.unpersist()
+    predictions.write.mode("overwrite").parquet(f"{out}/predictions")
+    quarantine.write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/predictions")

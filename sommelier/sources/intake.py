@@ -4,12 +4,13 @@ A file's text is its lines in ``line_no`` order.  Line 1 is the header; the
 other lines form ``;``-delimited records, where a ``"``-quoted field may
 hold a ``;`` or a line break, so one record can span several lines.
 
-Only lines with an odd number of quotes open or close such a field.  They are
-ranked per file in chunks of line numbers, so that no task holds a whole file,
-and each line that opens a field is paired with the next one that can close it.
-A quote that is never closed is plain text: its line stands alone and the lines
-after it are read as usual.  Everything is one lazy plan; adaptive execution
-chooses the joins by the sizes it meets.
+Only lines that can open or close such a field matter for this: a quote opens
+a field only where the field starts, and closes it only before a ``;`` or the
+end of the line.  Any other quote is text.  These lines are ranked per file in
+chunks of line numbers, so that no task holds a whole file.  A quote that the
+next such line does not close is plain text: its line stands alone and the
+lines after it are read as usual.  Everything is one lazy plan; adaptive
+execution chooses the joins by the sizes it meets.
 """
 
 from __future__ import annotations
@@ -41,13 +42,14 @@ from sommelier.schema import (
 
 # Lines per chunk of the two-level prefix count.
 LINE_CHUNK = 1 << 16
-# A line that can end a quoted field: its first unpaired quote is followed by a
-# delimiter or by the end of the line.
-CLOSING_PATTERN = r'\A(?:[^"]++|"")*+"(?:;|\z)'
-
-
-def _quote_count(text: Column) -> Column:
-    return F.length(text) - F.length(F.replace(text, F.lit('"'), F.lit("")))
+# What a quoted field may hold, and a whole field that ends before a delimiter.
+_INNER = r'(?:[^"]++|"")*+'
+_WHOLE_FIELDS = rf'(?:(?:"{_INNER}"|[^";][^;]*+|);)*+'
+# A line that ends inside a quoted field that starts on it.
+OPENING_PATTERN = rf'\A{_WHOLE_FIELDS}"{_INNER}\z'
+# A line that can end a quoted field begun earlier, and one that then opens another.
+CLOSING_PATTERN = rf'\A{_INNER}"(?:;|\z)'
+REOPENING_PATTERN = rf'\A{_INNER}";{_WHOLE_FIELDS}"{_INNER}\z'
 
 
 def rank_within(df: DataFrame, group: str, order: str, chunk: int | None = None) -> DataFrame:
@@ -76,26 +78,45 @@ def body_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def latest_within(df: DataFrame, group: str, order: str, value: Column, name: str) -> DataFrame:
+    """Add ``name``: the last non-null ``value`` up to each row in the ``order``
+    of its ``group``, found within chunks first as in :func:`rank_within`."""
+    c = df.withColumn("_chunk", F.floor(F.col(order) / LINE_CHUNK)).withColumn(name, value)
+    earlier = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    ends = c.groupBy(group, "_chunk").agg(F.max_by(name, F.when(F.col(name).isNotNull(), F.col(order))).alias("_end"))
+    ends = ends.select(group, "_chunk", F.last("_end", ignorenulls=True).over(earlier).alias("_before"))
+    within = Window.partitionBy(group, "_chunk").orderBy(order)
+    latest = F.coalesce(F.last(name, ignorenulls=True).over(within), "_before")
+    return c.join(ends, [group, "_chunk"]).withColumn(name, latest).drop("_chunk", "_before")
+
+
 def quoted_breaks(lines: DataFrame) -> DataFrame:
     """``(file_name, line_no, record_line)`` of every line inside a record
     that spans several, with the record's first line."""
-    odd = body_lines(lines).where(_quote_count(F.col("text")) % 2 == 1)
-    odd = odd.select("file_name", "line_no", F.col("text").rlike(CLOSING_PATTERN).alias("closes"))
-    ranked = rank_within(odd, "file_name", "line_no").withColumn("_chunk", F.floor(F.col("line_no") / LINE_CHUNK))
-    # Ranks alternate between opening and closing from the last line that can
-    # only open; that line is found in two levels, as the ranks are.
-    ranked = ranked.withColumn("_open", F.when(~F.col("closes"), F.col("rank")))
-    earlier = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    last = ranked.groupBy("file_name", "_chunk").agg(F.max("_open").alias("_last"))
-    last = last.select("file_name", "_chunk", F.max("_last").over(earlier).alias("_before"))
-    within = Window.partitionBy("file_name", "_chunk").orderBy("line_no")
-    start = F.coalesce(F.greatest(F.max("_open").over(within), F.col("_before")), F.lit(1))
-    turns = ranked.join(last, ["file_name", "_chunk"]).withColumn("turn", (F.col("rank") - start) % 2)
-    opening = turns.where("turn = 0").select("file_name", "rank", F.col("line_no").alias("open"))
-    closing = turns.where("turn = 1").select("file_name", (F.col("rank") - 1).alias("rank"), F.col("line_no").alias("close"))
-    return opening.join(closing, ["file_name", "rank"]).select(
-        "file_name", F.explode(F.sequence("open", "close")).alias("line_no"), F.col("open").alias("record_line")
+    text = F.col("text")
+    marks = body_lines(lines).where(text.contains('"')).select(
+        "file_name",
+        "line_no",
+        text.rlike(OPENING_PATTERN).alias("opens"),
+        text.rlike(CLOSING_PATTERN).alias("closes"),
+        text.rlike(REOPENING_PATTERN).alias("reopens"),
     )
+    # A line that is whole by itself and also closes and reopens changes nothing.
+    marks = rank_within(marks.where("opens OR (closes AND NOT reopens)"), "file_name", "line_no")
+    following = marks.where("closes").select("file_name", (F.col("rank") - 1).alias("rank"), F.col("line_no").alias("close"))
+    marks = marks.join(following, ["file_name", "rank"], "left")
+    # A field can stay open behind a line only if the next one closes it.  Lines
+    # that both open and close take turns; the others settle where turns start.
+    takes_turns = F.expr("opens AND closes AND NOT reopens AND close IS NOT NULL")
+    open_behind = F.expr("opens AND close IS NOT NULL").cast("int")
+    settled = F.when(~takes_turns, (F.col("rank") + open_behind) % 2)
+    marks = latest_within(marks, "file_name", "line_no", settled, "settled")
+    marks = marks.withColumn("open", (F.col("rank") + F.coalesce("settled", F.lit(0))) % 2 == 1)
+    goes_on = marks.where("open").select("file_name", (F.col("rank") + 1).alias("rank"), F.lit(True).alias("goes_on"))
+    marks = marks.join(goes_on, ["file_name", "rank"], "left")
+    marks = latest_within(marks, "file_name", "line_no", F.expr("if(goes_on, null, line_no)"), "record_line")
+    first = F.col("line_no") + F.when(F.col("goes_on"), 1).otherwise(0)
+    return marks.where("open").select("file_name", F.explode(F.sequence(first, "close")).alias("line_no"), "record_line")
 
 
 def headers(lines: DataFrame) -> DataFrame:
