@@ -6,8 +6,8 @@ hold a ``;`` or a line break, so one record can span several lines.
 
 Only lines that can open or close such a field matter for this: a quote opens
 a field only where the field starts, and closes it only before a ``;`` or the
-end of the line.  Any other quote is text.  These lines are ranked per file in
-chunks of line numbers, so that no task holds a whole file.  A quote that the
+end of the line.  Any other quote is text.  These lines are worked out in chunks
+of line numbers, so that no task holds a whole file.  A quote that the
 next such line does not close is plain text: its line stands alone and the
 lines after it are read as usual.  Everything is one lazy plan; adaptive
 execution chooses the joins by the sizes it meets.
@@ -40,7 +40,7 @@ from sommelier.schema import (
     TARGET,
 )
 
-# Lines per chunk of the two-level prefix count.
+# Lines of a file that one task works out at a time.
 LINE_CHUNK = 1 << 16
 # What a quoted field may hold, and a whole field that ends before a delimiter.
 _INNER = r'(?:[^"]++|"")*+'
@@ -52,25 +52,6 @@ CLOSING_PATTERN = rf'\A{_INNER}"(?:;|\z)'
 REOPENING_PATTERN = rf'\A{_INNER}";{_WHOLE_FIELDS}"{_INNER}\z'
 
 
-def rank_within(df: DataFrame, group: str, order: str, chunk: int | None = None) -> DataFrame:
-    """Add ``rank`` (from 1) of ``order`` within ``group``.
-
-    Ranks are per-chunk row numbers plus the number of rows in earlier
-    chunks of the same group; windows cover at most ``chunk`` rows, or the
-    chunk counts of one group.
-    """
-    c = df.withColumn("_chunk", F.floor(F.col(order) / (chunk or LINE_CHUNK)))
-    sizes = c.groupBy(group, "_chunk").agg(F.count(F.lit(1)).alias("_k"))
-    earlier = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(group, "_chunk", F.coalesce(F.sum("_k").over(earlier), F.lit(0)).alias("_off"))
-    within = Window.partitionBy(group, "_chunk").orderBy(order)
-    return (
-        c.join(offsets, [group, "_chunk"])
-        .withColumn("rank", F.col("_off") + F.row_number().over(within))
-        .drop("_chunk", "_off")
-    )
-
-
 def body_lines(lines: DataFrame) -> DataFrame:
     """Data lines ``(file_name, line_no, text)`` with CRLF endings removed."""
     return lines.where(F.col("line_no") > 1).select(
@@ -78,45 +59,62 @@ def body_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def latest_within(df: DataFrame, group: str, order: str, value: Column, name: str) -> DataFrame:
-    """Add ``name``: the last non-null ``value`` up to each row in the ``order``
-    of its ``group``, found within chunks first as in :func:`rank_within`."""
-    c = df.withColumn("_chunk", F.floor(F.col(order) / LINE_CHUNK)).withColumn(name, value)
-    earlier = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    ends = c.groupBy(group, "_chunk").agg(F.max_by(name, F.when(F.col(name).isNotNull(), F.col(order))).alias("_end"))
-    ends = ends.select(group, "_chunk", F.last("_end", ignorenulls=True).over(earlier).alias("_before"))
-    within = Window.partitionBy(group, "_chunk").orderBy(order)
-    latest = F.coalesce(F.last(name, ignorenulls=True).over(within), "_before")
-    return c.join(ends, [group, "_chunk"]).withColumn(name, latest).drop("_chunk", "_before")
-
-
 def quoted_breaks(lines: DataFrame) -> DataFrame:
     """``(file_name, line_no, record_line)`` of every line inside a record
-    that spans several, with the record's first line."""
+    that spans several, with the record's first line.
+
+    Whether a field is open behind a line depends on the line and on whether one
+    was open before it.  Each chunk of a file is therefore worked out for both
+    cases, and the chunks' outcomes then settle which case holds.
+    """
     text = F.col("text")
     marks = body_lines(lines).where(text.contains('"')).select(
         "file_name",
         "line_no",
-        text.rlike(OPENING_PATTERN).alias("opens"),
+        F.floor(F.col("line_no") / LINE_CHUNK).alias("chunk"),
+        text.rlike(OPENING_PATTERN).cast("int").alias("opens"),
         text.rlike(CLOSING_PATTERN).alias("closes"),
         text.rlike(REOPENING_PATTERN).alias("reopens"),
     )
-    # A line that is whole by itself and also closes and reopens changes nothing.
-    marks = rank_within(marks.where("opens OR (closes AND NOT reopens)"), "file_name", "line_no")
-    following = marks.where("closes").select("file_name", (F.col("rank") - 1).alias("rank"), F.col("line_no").alias("close"))
-    marks = marks.join(following, ["file_name", "rank"], "left")
-    # A field can stay open behind a line only if the next one closes it.  Lines
-    # that both open and close take turns; the others settle where turns start.
-    takes_turns = F.expr("opens AND closes AND NOT reopens AND close IS NOT NULL")
-    open_behind = F.expr("opens AND close IS NOT NULL").cast("int")
-    settled = F.when(~takes_turns, (F.col("rank") + open_behind) % 2)
-    marks = latest_within(marks, "file_name", "line_no", settled, "settled")
-    marks = marks.withColumn("open", (F.col("rank") + F.coalesce("settled", F.lit(0))) % 2 == 1)
-    goes_on = marks.where("open").select("file_name", (F.col("rank") + 1).alias("rank"), F.lit(True).alias("goes_on"))
-    marks = marks.join(goes_on, ["file_name", "rank"], "left")
-    marks = latest_within(marks, "file_name", "line_no", F.expr("if(goes_on, null, line_no)"), "record_line")
-    first = F.col("line_no") + F.when(F.col("goes_on"), 1).otherwise(0)
-    return marks.where("open").select("file_name", F.explode(F.sequence(first, "close")).alias("line_no"), "record_line")
+    # A line that is whole by itself but also closes and reopens changes nothing.
+    marks = marks.where("opens = 1 OR (closes AND NOT reopens)")
+    here = Window.partitionBy("file_name", "chunk").orderBy("line_no")
+    marks = marks.select("*", F.row_number().over(here).alias("n"), F.lag("line_no").over(here).alias("previous"))
+    # Lines that open or close, as the case may be, take turns from the last line
+    # whose outcome is the same in both cases.
+    settled = F.expr("if(opens = 1 AND closes AND NOT reopens, null, (opens + n) % 2)")
+    marks = marks.withColumn("settled", F.last(settled, ignorenulls=True).over(here))
+    cases = (0, 1)
+    marks = marks.select("*", *[((F.coalesce("settled", F.lit(i)) + F.col("n")) % 2).alias(f"open_{i}") for i in cases])
+    ends = [(F.col("closes") & (F.lag(f"open_{i}", 1, i).over(here) == 1)).alias(f"ends_{i}") for i in cases]
+    marks = marks.select("*", *ends)
+    first = [F.last(F.when(~F.col(f"ends_{i}"), F.col("line_no")), ignorenulls=True).over(here).alias(f"first_{i}") for i in cases]
+    marks = marks.select("*", *first)
+
+    after = F.max_by(F.struct("open_0", "open_1", "first_0", "first_1", "line_no"), "n").alias("last")
+    chunks = marks.groupBy("file_name", "chunk").agg(after).select("file_name", "chunk", "last.*")
+    order = Window.partitionBy("file_name").orderBy("chunk")
+    chunks = chunks.withColumn("turns", F.sum(F.expr("int(open_0 > open_1)")).over(order))
+    settled = F.last(F.expr("if(open_0 = open_1, (open_0 + turns) % 2, null)"), ignorenulls=True).over(order)
+    chunks = chunks.withColumn("open", (F.coalesce(settled, F.lit(0)) + F.col("turns")) % 2)
+    chunks = chunks.withColumn("case", F.lag("open", 1, 0).over(order))
+    known = F.last(F.expr("if(case = 1, first_1, first_0)"), ignorenulls=True)
+    chunks = chunks.select(
+        "file_name",
+        "chunk",
+        "case",
+        known.over(order.rowsBetween(Window.unboundedPreceding, -1)).alias("first_before"),
+        F.lag("line_no").over(order).alias("line_before"),
+    )
+    spans = marks.join(chunks, ["file_name", "chunk"]).where("if(case = 1, ends_1, ends_0)").select(
+        "file_name",
+        F.coalesce("previous", "line_before").alias("start"),
+        F.col("line_no").alias("stop"),
+        F.expr("coalesce(if(case = 1, first_1, first_0), first_before)").alias("record_line"),
+    )
+    # A line that closes one field and opens the next belongs to the span before it.
+    start = F.expr("if(start = record_line, start, start + 1)")
+    return spans.select("file_name", F.explode(F.sequence(start, "stop")).alias("line_no"), "record_line")
 
 
 def headers(lines: DataFrame) -> DataFrame:

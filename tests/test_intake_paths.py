@@ -1,5 +1,5 @@
 """The intake parser gives the same records whatever the chunk size of its
-two-level line ranking."""
+two-level search for quoted breaks."""
 
 import os
 
@@ -16,20 +16,6 @@ def test_small_chunks_match_sql(spark, monkeypatch):
     assert_same(ir.file_intake_summary(spark, data_dir), data_dir, ir.FILE_INTAKE_SUMMARY_SQL)
 
 
-def test_rank_within_crosses_chunks(spark):
-    rows = [("a", n) for n in (2, 3, 9, 10, 11, 30, 31)] + [("b", n) for n in (5, 6)]
-    df = spark.createDataFrame(rows, "file_name string, line_no int")
-    got = {
-        (r["file_name"], r["line_no"]): r["rank"]
-        for r in intake.rank_within(df, "file_name", "line_no", chunk=4).collect()
-    }
-    want = {}
-    for f in ("a", "b"):
-        for i, (_, n) in enumerate(sorted(r for r in rows if r[0] == f)):
-            want[(f, n)] = i + 1
-    assert got == want
-
-
 def test_labelled_and_malformed_records_partition_all_records(spark):
     from pyspark.sql import functions as F
 
