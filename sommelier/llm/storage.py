@@ -7,18 +7,9 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from sommelier.session import job_dir
+from sommelier.sources.tables import stored
 
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` below the shared checkpoint folder and read it back.
-
-    Later jobs read the files instead of repeating the work, from any executor.
-    """
-    spark = df.sparkSession
-    path = job_dir(spark, label)
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["map_arrow", "stored"]
 
 
 def map_arrow(df: DataFrame, function: Callable[[pa.RecordBatch], pa.RecordBatch | None], schema: str) -> DataFrame:
