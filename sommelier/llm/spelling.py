@@ -2,9 +2,9 @@
 replaced character, with the much more frequent form that each may stand for.
 
 The words form a trie, kept as a table of its nodes.  A frontier of states
-``(word, position, node)``, each with one edit made, moves through it a
-character at a time by joins: a state lives on while its node has the child that
-the word's next character asks for.  States whose word is used up at the end of
+``(word, position, node)``, each with one edit made, moves down through it by
+joins: a state lives on while the trie has the node that the word's next
+characters lead to.  States whose word is used up at the end of
 another word are neighbours.
 """
 
@@ -35,9 +35,12 @@ def frequent_words(words: DataFrame, shortest: int = 6, least: int = 5) -> DataF
     return counts.where(F.col("n") >= least)
 
 
-def _character(word: str, position: Column) -> Column:
-    """The character of ``word`` behind its first ``position`` ones."""
-    return F.substring(word, position + 1, F.lit(1))
+def _moved(states: DataFrame, trie: DataFrame, levels: int) -> DataFrame:
+    """States moved down by up to ``levels`` characters of their word, without
+    those that the trie has no node for."""
+    node = F.concat("node", F.substring("word", F.col("position") + 1, F.lit(levels)))
+    position = F.least(F.length("word"), F.col("position") + levels)
+    return states.select("word", position.alias("position"), node.alias("node")).join(trie.select("node"), "node", "left_semi")
 
 
 def one_edit_apart(words: DataFrame) -> DataFrame:
@@ -47,41 +50,32 @@ def one_edit_apart(words: DataFrame) -> DataFrame:
     Nulls and repeated words add nothing.  Deletions also give the insertions
     seen from the other word, and replacements by a later character those by an
     earlier one, so that each pair is searched for once.
+
+    A node implies the nodes above it.  The frontier, thinned most by its first
+    moves, therefore goes down one level, then two, four and so on.
     """
-    words = stored(words.select("word").where("word IS NOT NULL").distinct(), "words")
-    length = F.length("word")
-    prefixes = words.select("word", F.explode(F.sequence(F.lit(0), length - 1)).alias("depth"))
-    prefix = F.substring("word", F.lit(1), F.col("depth"))
-    nodes = prefixes.where(length > 0).groupBy(prefix.alias("node"), "depth").agg(
-        F.collect_set(_character("word", F.col("depth"))).alias("next")
-    )
-    nodes = stored(nodes, "trie")
-    longest = words.agg(F.max(length)).first()[0] or 0
-    schema = "word string, node string"
-    frontier, ended = words.sparkSession.createDataFrame([], schema), []
-    for position in range(longest):
-        here = words.where(length > position).select(
-            "word", F.substring("word", 1, position).alias("node"), F.substring("word", position + 1, 1).alias("own")
-        )
-        level = nodes.where(F.col("depth") == position)
-        later = F.explode(F.filter("next", lambda c: c > F.col("own")))
-        replaced = here.join(level.select("node", "next"), "node").select("word", "node", later.alias("c"))
-        replaced = replaced.select("word", F.concat("node", "c").alias("node"))
-        # Of equal neighbouring characters only the first is deleted.
-        deleted = here.where(~F.endswith("node", "own")).select("word", "node")
-        moved = frontier
-        if position:
-            asked = F.substring("word", position + 1, 1)
-            children = nodes.where(F.col("depth").between(position - 1, position)).select("node", "next")
-            moved = frontier.where(length > position).join(children, "node").where(F.array_contains("next", asked))
-            moved = moved.select("word", F.concat("node", asked).alias("node"))
-        frontier = stored(moved.unionByName(replaced).unionByName(deleted), "frontier")
-        ended.append(frontier.where(length == position + 1))
-    if not ended:
-        return words.select("word", F.col("word").alias("near")).limit(0)
+    words = stored(words.select("word").where("word <> ''").distinct(), "words")
+    places = words.select("word", F.explode(F.sequence(F.lit(0), F.length("word"))).alias("position"))
+    places = places.select("*", F.substring("word", F.lit(1), F.col("position")).alias("node"))
+    places = places.withColumn("own", F.substring("word", F.col("position") + 1, F.lit(1)))
+    trie = stored(places.groupBy("node").agg(F.collect_set(F.when(F.col("own") != "", F.col("own"))).alias("next")), "trie")
+    behind = F.col("position") + 1
+    inside = places.where("own <> ''")
+    # Of equal neighbouring characters only the first is deleted.
+    deleted = inside.where(~F.endswith("node", "own")).select("word", behind.alias("position"), "node")
+    later = F.explode(F.filter("next", lambda c: c > F.col("own"))).alias("other")
+    replaced = inside.join(trie, "node").select("word", behind.alias("position"), "node", later)
+    replaced = replaced.select("word", "position", F.concat("node", "other").alias("node"))
+    frontier, levels, ended = deleted.unionByName(replaced), 1, []
+    while True:
+        frontier = stored(_moved(frontier, trie, levels), "frontier")
+        ended.append(frontier.where(F.col("position") == F.length("word")))
+        frontier, levels = frontier.where(F.col("position") < F.length("word")), 2 * levels
+        if frontier.isEmpty():
+            break
     finished = ended[0]
     for part in ended[1:]:
-        finished = finished.unionAll(part)
+        finished = finished.unionByName(part)
     found = finished.join(words.select(F.col("word").alias("node")), "node").select("word", F.col("node").alias("near"))
     found = stored(found, "neighbours")
     return found.unionByName(found.select(F.col("near").alias("word"), F.col("word").alias("near")))
