@@ -13,6 +13,7 @@ from sommelier.llm.line_dedup import remove_repeated_lines
 from sommelier.llm.ngram_join import similar_documents
 from sommelier.llm.packing import pack_documents
 from sommelier.llm.personal_data import KINDS, find_personal_data
+from sommelier.llm.phrases import mine_phrases
 from sommelier.llm.token_counts import count_trees, masking_edits, recount
 from sommelier.llm.vector_links import link_vectors
 from sommelier.sources.tables import read_table
@@ -116,3 +117,8 @@ def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the blocks of lines that earlier documents hold."""
     return remove_repeated_lines(read_table(spark, data_dir, "documents")).select("doc_id", "lines_removed", "text")
+
+
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 phrases of each language whose words belong together most."""
+    return mine_phrases(read_table(spark, data_dir, "documents"))
