@@ -14,6 +14,7 @@ from sommelier.llm.ngram_join import similar_documents
 from sommelier.llm.packing import pack_documents
 from sommelier.llm.personal_data import KINDS, find_personal_data
 from sommelier.llm.phrases import mine_phrases
+from sommelier.llm.repeats import remove_repeats
 from sommelier.llm.token_counts import count_trees, masking_edits, recount
 from sommelier.llm.vector_links import link_vectors
 from sommelier.sources.tables import read_table
@@ -122,3 +123,10 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2000 phrases of each language whose words belong together most."""
     return mine_phrases(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the strings of 200 bytes that
+    stand in the corpus more than once."""
+    found = remove_repeats(read_table(spark, data_dir, "documents"), length=200)
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
