@@ -6,8 +6,10 @@ anchor, the least hash among the shorter strings inside it.  Neighbouring window
 mostly share their anchor and form one stretch, so a text has few stretches.
 
 A stretch whose anchor is found nowhere else repeats nothing, and one that recurs
-as a whole repeats in full.  Only where an anchor recurs in differing stretches,
-at the ends of a shared passage, are single windows compared.
+as a whole repeats in full.  Differing stretches of one anchor, found at the ends
+of shared passages, are compared by sorting all their suffixes: a round for each
+column takes in one more byte of every stretch and updates the order of the
+suffixes and the lengths of their common prefixes.
 """
 
 from __future__ import annotations
@@ -65,12 +67,38 @@ def stretches(text: np.ndarray, length: int, inner: int) -> tuple[np.ndarray, ..
     # A place is an anchor if the greatest of the least values around it is its own.
     around = np.r_[np.zeros(width - 1, np.uint64), least, np.zeros(width - 1, np.uint64)]
     places = np.flatnonzero(~_least(~around, width) == short)
-    twice = np.flatnonzero((short[places[1:]] == short[places[:-1]]) & (np.diff(places) < width))
-    loops = np.zeros(len(first), bool)
-    loops[np.searchsorted(first, np.maximum(places[twice + 1] - width + 1, 0), "right") - 1] = True
+    values, ranks = np.unique(short[places], return_inverse=True)
+    filed = np.sort(ranks * len(text) + places)
+    own = np.searchsorted(values, least[first]) * len(text)
+    loops = np.searchsorted(filed, own + stop + width - 1) - np.searchsorted(filed, own + first) > 1
     return first, stop - first, least[first], hashes.of(first, stop + length - 1), loops
 
 
+def shared_columns(texts: np.ndarray, length: int) -> np.ndarray:
+    """Where a string of ``length`` symbols starts that another row has in the
+    same columns.
+
+    ``texts`` has a row per text and 0 where it has no symbol.  From the last
+    column to the first, the rows are kept in the order of what follows, which a
+    stable sort by the new symbol renews, with the common prefix of neighbours.
+    """
+    rows, columns = texts.shape
+    shared = np.zeros(texts.shape, bool)
+    order, common = np.arange(rows), np.zeros(rows + 1, np.int32)
+    for column in range(columns - 1, -1, -1):
+        symbols = texts[order, column]
+        places = np.argsort(symbols, kind="stable")
+        symbols = symbols[places]
+        same = np.flatnonzero((symbols[1:] == symbols[:-1]) & (symbols[1:] > 0))
+        renewed = np.zeros(rows + 1, np.int32)
+        if len(same):
+            between = np.column_stack([places[same] + 1, places[same + 1] + 1]).ravel()
+            renewed[same + 1] = 1 + np.minimum.reduceat(common, between)[::2]
+        order, common = order[places], renewed
+        shared[order, column] = np.maximum(common[:-1], common[1:]) >= length
+    return shared
+
+
 def _signed(x: np.ndarray) -> pa.Array:
     return pa.array(x.view(np.int64))
 
@@ -82,7 +110,12 @@ def _texts(batch: pa.RecordBatch) -> Iterator[tuple[int, np.ndarray]]:
 
 
 def remove_repeats(
-    docs: DataFrame, length: int = 200, inner: int = 50, id_column: str = "doc_id", text_column: str = "text"
+    docs: DataFrame,
+    length: int = 200,
+    inner: int = 50,
+    most: int = 10_000,
+    id_column: str = "doc_id",
+    text_column: str = "text",
 ) -> DataFrame:
     """``doc_id, text, n_bytes, n_removed, n_spans, kept``: every text without the
     bytes of strings of ``length`` bytes that also start anywhere else, in the
@@ -90,7 +123,12 @@ def remove_repeats(
 
     ``kept`` holds the remaining bytes, which may cut a character; ``n_spans``
     counts the removed runs.  Null texts are empty.  Repeated rows are copies of
-    each other and lose what is long enough.  ``inner`` is the length of anchors.
+    each other and lose what is long enough.
+
+    ``inner`` is the length of anchors.  A task sorts the suffixes of at most
+    ``most`` stretches of one anchor.  Where an anchor has more, or stands twice in
+    a stretch, all windows are compared by their hashes instead, which Spark
+    spreads over tasks.
     """
     if not 0 < inner < length:
         raise ValueError("anchors must be shorter than the strings to find")
@@ -121,32 +159,67 @@ def remove_repeats(
 
     # One place of every differing stretch stands for all of its copies.
     differing = shared.where("differ OR n = 1")
-    distinct = differing.groupBy("anchor", "whole").agg(
+    distinct = differing.groupBy("anchor", "whole", "looped").agg(
         F.count(F.lit(1)).alias("copies"), F.min(F.struct("row", "first", "windows")).alias("one")
     )
-    distinct = stored(distinct.select("anchor", "whole", "copies", "one.*"), "differing-stretches")
+    distinct = stored(distinct.select("anchor", "whole", "copies", "looped", "one.*"), "differing-stretches")
     again = distinct.where("copies > 1").select("anchor", "whole")
     copied = differing.join(again, ["anchor", "whole"], "left_semi").select("row", "first", "windows")
+    sizes = distinct.groupBy("anchor").agg((F.max("looped") | (F.count(F.lit(1)) > most)).alias("apart"))
+    part = F.struct("first", "windows", "anchor", "apart")
+    listed = distinct.join(sizes, "anchor").groupBy("row").agg(F.collect_list(part).alias("parts"))
+    ahead = length - inner  # columns before the anchor
 
-    def windows(batch: pa.RecordBatch) -> pa.RecordBatch | None:
+    def compared(batch: pa.RecordBatch) -> pa.RecordBatch:
         names, lists, out = batch.column("row").to_numpy(), batch.column("parts").to_pylist(), []
         for row, data in _texts(batch):
             hashes = _Hashes(data)
             for part in lists[row]:
                 at = np.arange(part["first"], part["first"] + part["windows"])
-                middle = at + length // 2
-                one, two = hashes.of(at, middle), hashes.of(middle, at + length)
-                out.append((np.full(len(at), names[row]), at, one, two))
-        row, at, one, two = map(np.concatenate, zip(*out, strict=True))
-        return pa.RecordBatch.from_arrays(
-            [pa.array(row), pa.array(at.astype(np.int32)), _signed(one), _signed(two)], ["row", "first", "one", "two"]
-        )
-
-    listed = distinct.groupBy("row").agg(F.collect_list(F.struct("first", "windows")).alias("parts"))
-    single = map_arrow(texts.select("row", "text").join(listed, "row"), windows, "row long, first int, one long, two long")
-    single = stored(single, "single-windows")
+                if part["apart"]:
+                    middle = at + length // 2
+                    one, two = hashes.of(at, middle), hashes.of(middle, at + length)
+                    out += zip([names[row]] * len(at), at, one.view(np.int64), two.view(np.int64), [None] * len(at), strict=True)
+                else:
+                    places = np.arange(at[0], at[-1] + ahead + 1)
+                    anchor = places[hashes.of(places, places + inner).view(np.int64) == part["anchor"]][0]
+                    out.append((names[row], at[0], part["anchor"], anchor - at[0], data[at[0] : at[-1] + length].tobytes()))
+        kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
+        columns = [pa.array(x, kind) for x, kind in zip(zip(*out, strict=True), kinds, strict=True)]
+        return pa.RecordBatch.from_arrays(columns, ["row", "first", "one", "two", "data"])
+
+    def sorted_suffixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting: list[tuple] = []
+        for batch in batches:
+            for part in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if len(waiting) >= most and part[2] != waiting[-1][2]:
+                    yield found_in(waiting)
+                    waiting = []
+                waiting.append(part)
+        if waiting:
+            yield found_in(waiting)
+
+    def found_in(parts: list[tuple]) -> pa.RecordBatch:
+        texts = np.zeros((len(parts), ahead + length), np.int16)
+        for line, (_, _, _, before, data) in zip(texts, parts, strict=True):
+            line[ahead - before : ahead - before + len(data)] = np.frombuffer(data, np.uint8)
+            line[ahead - before : ahead - before + len(data)] += 1
+        shared = np.pad(shared_columns(texts, length), ((0, 0), (1, 1))).astype(np.int8)
+        steps = np.diff(shared, axis=1)
+        (line, start), (_, stop) = np.nonzero(steps == 1), np.nonzero(steps == -1)
+        row, first, before = (np.array([p[k] for p in parts], np.int64)[line] for k in (0, 1, 3))
+        first = (first + start - ahead + before).astype(np.int32)
+        return pa.record_batch({"row": row, "first": first, "windows": (stop - start).astype(np.int32)})
+
+    schema = "row long, first int, one long, two long, data binary"
+    single = stored(map_arrow(texts.select("row", "text").join(listed, "row"), compared, schema), "compared-stretches")
+    aligned = single.where("data IS NOT NULL").repartition("one").sortWithinPartitions("one")
+    matched = aligned.mapInArrow(sorted_suffixes, "row long, first int, windows int")
+    single = single.where("data IS NULL").drop("data")
     found = single.groupBy("one", "two").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("one", "two")
-    matched = single.join(found, ["one", "two"], "left_semi").select("row", "first", F.lit(1).alias("windows"))
+    matched = matched.unionByName(
+        single.join(found, ["one", "two"], "left_semi").select("row", "first", F.lit(1).alias("windows"))
+    )
 
     spans = settled.unionByName(copied).unionByName(matched)
     spans = spans.groupBy("row").agg(
