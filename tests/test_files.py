@@ -52,8 +52,8 @@ def test_read_delimited_rejects_reordered_files(spark, scratch_dir):
 
 def test_read_lab_files_numbers_lines_and_prepares(spark, scratch_dir):
     header = "﻿" + ";".join(NAMES)
-    good = "7.4;0.7;0;1.9;0.076;11;34;0.9978;3.51;0.56;9.4;5"
-    text = "\r\n".join([header, good, "", good.replace("7.4", " 7.4"), "7,4;n/a", good]) + "\r\n"
+    good = "6.8;0.41;0.13;2.3;0.061;17;52;0.9962;3.27;0.64;10.7;5"
+    text = "\r\n".join([header, good, "", good.replace("6.8", " 6.8"), "6,8;n/a", good]) + "\r\n"
     _write(os.path.join(scratch_dir, "in", "lab", "f.csv"), text)
     quoted = "sample ref;" + ";".join(NAMES) + '\n"S-1\nrecheck";' + good + "\n"
     _write(os.path.join(scratch_dir, "in", "lab", "g+h %.csv"), quoted)
@@ -66,7 +66,7 @@ def test_read_lab_files_numbers_lines_and_prepares(spark, scratch_dir):
     assert got[("lab/g+h %.csv", 3)].startswith("recheck")
     rows = {(r["file_name"], r["line_no"]): r for r in prepare_files(lines).collect()}
     assert set(rows) == {("lab/f.csv", 2), ("lab/f.csv", 4), ("lab/f.csv", 6), ("lab/g+h %.csv", 2)}
-    assert rows[("lab/f.csv", 2)]["features"][0] == 9.4 and rows[("lab/f.csv", 2)]["label"] == 5.0
+    assert rows[("lab/f.csv", 2)]["features"][0] == 10.7 and rows[("lab/f.csv", 2)]["label"] == 5.0
 
 
 def test_sanitize_text_files(spark, scratch_dir):
@@ -121,7 +121,7 @@ def _rows(n, seed):
     for _ in range(n):
         alcohol = round(rnd.uniform(8.5, 13.5), 1)
         grade = 5 if alcohol < 10 else 6 if alcohol < 11.5 else 7
-        out.append([7.4, 0.7, 0, 1.9, 0.076, 11, 34, 0.9978, 3.51, 0.56, alcohol, grade])
+        out.append([6.8, 0.41, 0.13, 2.3, 0.061, 17, 52, 0.9962, 3.27, 0.64, alcohol, grade])
     return out
 
 

@@ -9,7 +9,7 @@ from sommelier.plans import intake_reports as ir
 
 HEADER = "sample ref;fixed acidity;volatile acidity;citric acid;residual sugar;chlorides;" \
          "free sulfur dioxide;total sulfur dioxide;density;pH;sulphates;alcohol;quality"
-VALUES = "7.4;0.7;0;1.9;0.076;11;34;0.9978;3.51;0.56;9.4;5"
+VALUES = "6.8;0.41;0.13;2.3;0.061;17;52;0.9962;3.27;0.64;10.7;5"
 
 
 def _lines():
@@ -92,7 +92,7 @@ def test_unclosed_quote_stands_alone(spark, scratch_dir):
 
 
 def test_quarantine_is_written_beside_labelled_rows(spark, scratch_dir):
-    lines = [HEADER, "S-1;" + VALUES, "S-2;" + VALUES.replace("7.4", "n/a"), "S-3;" + VALUES[:-1]]
+    lines = [HEADER, "S-1;" + VALUES, "S-2;" + VALUES.replace("6.8", "n/a"), "S-3;" + VALUES[:-1]]
     folder = _table(spark, scratch_dir, [("in/a.csv", n, line) for n, line in enumerate(lines, 1)])
     out = os.path.join(scratch_dir, "out")
     assert [r["line_no"] for r in ir.prepare_dataset(spark, folder, out).collect()] == [2]

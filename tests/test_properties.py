@@ -29,7 +29,7 @@ def test_fit_forest_equals_direct_mllib_call(spark, small_dir):
 
 def test_column_order_does_not_change_vectors(spark):
     # Made-up delivery: the same record in two column orders.
-    values = ["7.4", "0.7", "0", "1.9", "0.076", "11", "34", "0.9978", "3.51", "0.56", "9.4", "5"]
+    values = ["6.8", "0.41", "0.13", "2.3", "0.061", "17", "52", "0.9962", "3.27", "0.64", "10.7", "5"]
     order = list(reversed(range(12)))
     rows = [
         ("a.csv", 1, ";".join(NAMES)),
@@ -40,7 +40,7 @@ def test_column_order_does_not_change_vectors(spark):
     lines = spark.createDataFrame(rows, "file_name string, line_no int, line string")
     out = {r["file_name"]: (r["label"], r["features"]) for r in prepare_files(lines).collect()}
     assert out["a.csv"] == out["b.csv"]
-    assert out["a.csv"][1][0] == 9.4 and out["a.csv"][1][-1] == 7.4
+    assert out["a.csv"][1][0] == 10.7 and out["a.csv"][1][-1] == 6.8
 
 
 def test_scoring_and_preparation_plans_stay_narrow(spark, small_dir, scratch_dir):
@@ -65,7 +65,7 @@ def test_repeated_measurements_match_nulls_and_nan(spark, scratch_dir):
     # Made-up samples: 1, 2 and 3 share values with a NaN density and a null
     # pH; 4 differs only in grade; 5 and 6 are equal; 1 is delivered twice.
     def row(sid, density, ph, quality):
-        return (sid, "f.csv", None, None, 7.4, 0.7, 0.0, 1.9, 0.076, 11, 34, density, ph, 0.56, 9.4, quality, None)
+        return (sid, "f.csv", None, None, 6.8, 0.41, 0.13, 2.3, 0.061, 17, 52, density, ph, 0.64, 10.7, quality, None)
 
     nan = float("nan")
     rows = [row(1, nan, None, 5), row(1, nan, None, 5), row(2, nan, None, 5), row(3, nan, None, 5),

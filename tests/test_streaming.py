@@ -23,9 +23,9 @@ def _sample(spark, sample_id, alcohol, quality=6, loaded_day=1, nan=False):
     ts = dt.datetime(2024, 1, loaded_day, tzinfo=dt.timezone.utc)
     row = {
         "sample_id": sample_id, "source_file": "test-lab/2024/01/batch.csv", "sampled_at": ts,
-        "loaded_at": ts, "fixed_acidity": 7.4, "volatile_acidity": 0.7, "citric_acid": 0.0,
-        "residual_sugar": 1.9, "chlorides": 0.076, "free_sulfur_dioxide": 11, "total_sulfur_dioxide": 34,
-        "density": float("nan") if nan else 0.9978, "pH": 3.51, "sulphates": 0.56, "alcohol": alcohol,
+        "loaded_at": ts, "fixed_acidity": 6.8, "volatile_acidity": 0.41, "citric_acid": 0.13,
+        "residual_sugar": 2.3, "chlorides": 0.061, "free_sulfur_dioxide": 17, "total_sulfur_dioxide": 52,
+        "density": float("nan") if nan else 0.9962, "pH": 3.27, "sulphates": 0.64, "alcohol": alcohol,
         "quality": quality, "taster_note": None,
     }
     cols = [f.split(" ")[0] for f in SAMPLE_SCHEMA.split(", ")]
@@ -71,10 +71,10 @@ def test_intake_stream_takes_each_file_once(spark, scratch_dir):
     watch, out, ckpt = (os.path.join(scratch_dir, n) for n in ("watch", "out", "ckpt"))
     header = "fixed acidity;volatile acidity;citric acid;residual sugar;chlorides;free sulfur dioxide;" \
              "total sulfur dioxide;density;pH;sulphates;alcohol;quality"
-    good = "7.4;0.7;0;1.9;0.076;11;34;0.9978;3.51;0.56;9.4;5"
+    good = "6.8;0.41;0.13;2.3;0.061;17;52;0.9962;3.27;0.64;10.7;5"
     files = {
         "lab/a.csv": [header, good, good, ";;;;;;;;;;;"],
-        "lab/b.csv": [header + "\r", good + "\r", "7.4;0.7\r"],
+        "lab/b.csv": [header + "\r", good + "\r", "6.8;0.41\r"],
     }
     for i, (name, lines) in enumerate(files.items()):
         path = os.path.join(watch, name)
