@@ -24,10 +24,11 @@ from sommelier.llm.textbytes import pieces
 # Three word numbers of 21 bits make up a phrase; absent words are 0.
 _BITS = 21
 _MASK = (1 << _BITS) - 1
-_STRETCH = 1 << 19  # words taken at a time
-HELD_PHRASES = 1 << 20
-CONTAINER_PHRASES = 1 << 16
+_STRETCH = 1 << 18  # words taken at a time
+HELD_PHRASES = 3 << 18
+CONTAINER_PHRASES = 1 << 15
 PARTITION_BYTES = 8 << 20
+TEXT_BYTES = 1 << 20  # text taken at a time
 
 _GAP, _BREAK = 1, 2
 _KINDS = np.zeros(256, np.uint8)
@@ -186,7 +187,7 @@ def phrase_counts(docs: DataFrame, least: int = 10, text_column: str = "text", l
 
         for batch in batches:
             lang = np.array([langs.setdefault(x, len(langs)) for x in batch.column("lang").to_pylist()], np.int64)
-            for first, last, data, bounds in pieces(batch.column("text")):
+            for first, last, data, bounds in pieces(batch.column("text"), TEXT_BYTES):
                 words, rows, stretch = _words(data, bounds)
                 yield from named(counter.add(words, lang[first:last][rows], stretch))
         yield from named(counter.runs(0))
