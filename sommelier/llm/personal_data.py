@@ -31,7 +31,19 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN = re.compile(r"(?<![A-Za-z0-9])([A-Z]{2})[0-9]{2}(?= ?[A-Z0-9])")
+# Length of account numbers by country (ISO 13616).
+_IBAN_LENGTHS = {
+    "AD": 24, "AE": 23, "AL": 28, "AT": 20, "AZ": 28, "BA": 20, "BE": 16, "BG": 22, "BH": 22, "BI": 27, "BR": 29,
+    "BY": 28, "CH": 21, "CR": 22, "CY": 28, "CZ": 24, "DE": 22, "DJ": 27, "DK": 18, "DO": 28, "EE": 20, "EG": 29,
+    "ES": 24, "FI": 18, "FK": 18, "FO": 18, "FR": 27, "GB": 22, "GE": 22, "GI": 23, "GL": 18, "GR": 27, "GT": 28,
+    "HR": 21, "HU": 28, "IE": 22, "IL": 23, "IQ": 23, "IS": 26, "IT": 27, "JO": 30, "KW": 30, "KZ": 20, "LB": 28,
+    "LC": 32, "LI": 21, "LT": 20, "LU": 20, "LV": 21, "LY": 25, "MC": 27, "MD": 24, "ME": 22, "MK": 19, "MN": 20,
+    "MR": 27, "MT": 31, "MU": 30, "NI": 28, "NL": 18, "NO": 15, "OM": 23, "PK": 24, "PL": 28, "PS": 29, "PT": 25,
+    "QA": 29, "RO": 24, "RS": 22, "RU": 33, "SA": 24, "SC": 31, "SD": 18, "SE": 24, "SI": 19, "SK": 24, "SM": 27,
+    "SO": 23, "ST": 25, "SV": 28, "TL": 23, "TN": 24, "TR": 26, "UA": 29, "VA": 22, "VG": 24, "XK": 20, "YE": 30,
+}
+_ACCOUNTS = {n: re.compile(rf"(?: ?[A-Z0-9]){{{n - 4}}}(?![A-Za-z0-9])") for n in set(_IBAN_LENGTHS.values())}
 
 
 def _digits(text: str) -> str:
@@ -63,6 +75,17 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers, each as long as its country sets, whatever follows it."""
+    free = 0
+    for m in _IBAN.finditer(text):
+        length = _IBAN_LENGTHS.get(m[1])
+        rest = _ACCOUNTS[length].match(text, m.end()) if length and m.start() >= free else None
+        if rest and mod97(text[m.start() : rest.end()]):
+            free = rest.end()
+            yield m.start(), free
+
+
 def _small(part: str) -> bool:
     part = part.lstrip("0")
     return len(part) < 4 and int(part or 0) <= 255
@@ -80,7 +103,7 @@ def spans(text: str) -> list[tuple[str, int, int, float]]:
             found.append(("card", *m.span()))
     if "+" in text:
         found += [("phone", *m.span()) for m in _PHONE.finditer(text) if 9 <= len(_digits(m[0])) <= 15]
-    found += [("iban", *m.span()) for m in _IBAN.finditer(text) if mod97(m[0])]
+    found += [("iban", *span) for span in _ibans(text)]
     scored = []
     for kind, start, end in found:
         told = NEARBY[kind].search(text[max(0, start - CONTEXT) : start]) or NEARBY[kind].search(text[end : end + CONTEXT])
@@ -97,7 +120,8 @@ def find_personal_data(docs: DataFrame, id_column: str = "doc_id", text_column:
 
     Returns one row per row of ``docs``: ``doc_id`` and ``spans``, an array of
     ``kind, start, end, confidence`` ordered by ``KINDS`` and start.  Null and
-    empty texts have no spans.  Other columns are ignored.
+    empty texts have no spans.  Repeated rows are searched each, an empty table
+    gives no rows, and other columns are ignored.
     """
     kind = docs.schema[id_column].dataType.simpleString()
 
