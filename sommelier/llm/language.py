@@ -77,12 +77,14 @@ class LanguageModel:
     def losses(self, vectors: np.ndarray) -> np.ndarray:
         """Weighted hinge loss of every language's codeword."""
         bits = vectors @ self.weights[:-1] + self.weights[-1]
-        loss = np.maximum(0, 1 - bits[:, None, :] * self.codes[None])
-        return loss @ self.trust / self.trust.sum()
+        trust = self.trust / self.trust.sum()
+        ones = self.codes > 0
+        return np.maximum(0, 1 - bits) * trust @ ones.T + np.maximum(0, 1 + bits) * trust @ ~ones.T
 
 
 def fit(docs: DataFrame, text_column: str = "text", label_column: str = "lang", id_column: str = "doc_id") -> LanguageModel:
-    """Fit the bit classifiers on a sample of ``FITTED`` texts per language.
+    """Fit the bit classifiers on a sample of ``FITTED`` texts per language, fewer
+    if there are more than 40 languages.
 
     The limit of the loss comes from texts that the classifiers judging them were
     not fitted on.  With fewer than two languages there is none.
@@ -99,18 +101,19 @@ def fit(docs: DataFrame, text_column: str = "text", label_column: str = "lang",
     codes = codewords(len(languages))
     if len(languages) < 2:
         return LanguageModel(languages.tolist(), codes, np.r_[np.zeros((BUCKETS, 1)), np.ones((1, 1))], np.ones(1))
-    x = np.stack([np.frombuffer(v, np.float16) for v in found["vector"]]).astype(np.float64)
-    x = np.c_[x, np.ones(len(x))]
+    x = np.ones((len(found), BUCKETS + 1), np.float32)
+    for row, vector in zip(x, found["vector"], strict=True):
+        row[:-1] = np.frombuffer(vector, np.float16)
     share = 1 / np.bincount(which)[which]
     wanted = codes[which]
     part = np.arange(len(x)) % PARTS
-    sums = [((x[part == k] * share[part == k, None]).T @ np.c_[x, wanted][part == k]) for k in range(PARTS)]
+    sums = [(x[part == k] * share[part == k, None]).T @ np.c_[x[part == k], wanted[part == k]] for k in range(PARTS)]
 
     def solved(total: np.ndarray) -> np.ndarray:
         return np.linalg.solve(total[:, : x.shape[1]] + 1e-3 * np.eye(x.shape[1]), total[:, x.shape[1] :])
 
     weights = solved(sum(sums))
-    right = (np.sign(x @ weights) == wanted).T @ share / share.sum()
+    right = (np.sign(x @ weights.astype(np.float32)) == wanted).T @ share / share.sum()
     model = LanguageModel(languages.tolist(), codes, weights, np.maximum(1e-3, 2 * right - 1))
     usual = [replace(model, weights=solved(sum(sums) - sums[k])).losses(x[part == k, :-1]).min(axis=1) for k in range(PARTS) if (part == k).any()]
     return replace(model, limit=float(np.quantile(np.concatenate(usual), 0.999)) + ROOM)

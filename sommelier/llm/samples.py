@@ -6,22 +6,23 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sommelier.llm.storage import stored
+
 _SPREAD = 1 << 30
 
 
-def per_class(rows: DataFrame, key: str, label: str, bound: int, most_classes: int = 256) -> DataFrame:
+def per_class(rows: DataFrame, key: str, label: str, bound: int, together: int = 40_000) -> DataFrame:
     """About ``bound`` rows at most of every value of ``label``.
 
     Rows are chosen by a hash of ``key``, so the choice depends neither on row
-    order nor on partitions.  Null labels are left out, as are all but the
-    ``most_classes`` most frequent labels.
+    order nor on partitions.  Null labels are left out.  With many labels each
+    has fewer rows, so that there are about ``together`` at most.
     """
-    sizes = rows.where(F.col(label).isNotNull()).groupBy(label).count().orderBy(F.desc("count"), label).limit(most_classes)
-    shares = [F.lit(x) for value, n in sizes.collect() for x in (value, int(_SPREAD * min(1, bound / n)))]
-    if not shares:
-        return rows.limit(0)
-    share = F.try_element_at(F.create_map(*shares), F.col(label))
-    return rows.where(F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), F.lit(_SPREAD)) < share)
+    sizes = stored(rows.where(F.col(label).isNotNull()).groupBy(label).agg(F.count("*").alias("rows_of_label")), "label-sizes")
+    each = min(bound, together / max(1, sizes.count()))
+    share = (F.lit(_SPREAD * each) / F.col("rows_of_label")).cast("long")
+    chosen = F.pmod(F.xxhash64(F.col(key).cast("string"), F.lit("sample")), F.lit(_SPREAD)) < share
+    return rows.join(sizes, label).where(chosen).select(*rows.columns)
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, bound: int, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
