@@ -1,9 +1,9 @@
 """Near-duplicate embeddings by product quantisation.
 
 Vectors lie in coarse inverted lists by their nearest centroid; what is left
-after subtracting it is coded per subspace.  A query visits every list that can
-hold a vector within the wanted distance, so none is missed.  In a list, lookup
-tables give the distance from the query to each coded vector, and the known
+after subtracting it is coded per subspace.  A query visits its own list and those
+whose border is so near that a vector within the wanted distance may well lie
+beyond it.  In a list, lookup tables give the distance from the query to each coded vector, and the known
 coding error says which of them may be near enough; only those are compared by
 exact cosine.
 """
@@ -23,11 +23,19 @@ from sommelier.llm.storage import map_arrow, stored
 
 #: Vectors that centroids and codebooks are fitted on.
 FITTED = 20_000
-MOST_LISTS = 1024
+#: Vectors of a list on average, up to so many lists.
+LISTED = 500
+MOST_LISTS = 4096
+#: A near copy differs in a direction of chance, so only a small share of its
+#: distance points across a border: one standard deviation is the distance over the
+#: root of the dimensions.  Lists are visited up to so many of them.
+SPREAD = 3.0
 SUBSPACES = 8
 CODES = 64
 #: Vectors of a list that are compared with one block of queries.
 BLOCK = 2048
+#: Queries whose distances are looked up together.
+ASKED = 256
 
 
 def _nearest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
@@ -80,11 +88,14 @@ class Quantiser:
         beyond = (squared - squared.min(axis=1, keepdims=True)) / np.maximum(2 * between, 1e-12)
         return np.nonzero((beyond <= radius + 1e-9) | (np.arange(len(self.centres)) == own[:, None]))
 
-    def distances(self, query: np.ndarray, centre: int, codes: np.ndarray) -> np.ndarray:
-        """Distances from one query to coded vectors of a list, by table lookup."""
-        parts = np.array_split(query - self.centres[centre], len(self.books))
-        tables = [((b - p) ** 2).sum(axis=1) for p, b in zip(parts, self.books, strict=True)]
-        return np.sqrt(sum(t[codes[:, k]] for k, t in enumerate(tables)))
+    def distances(self, queries: np.ndarray, centre: int, codes: np.ndarray) -> np.ndarray:
+        """Distances from every query to every coded vector of a list, by table lookup."""
+        total = np.zeros((len(queries), len(codes)), np.float32)
+        parts = np.array_split(queries - self.centres[centre], len(self.books), axis=1)
+        for k, (part, book) in enumerate(zip(parts, self.books, strict=True)):
+            table = (part**2).sum(axis=1)[:, None] + (book**2).sum(axis=1) - 2 * part @ book.T
+            total += table.astype(np.float32)[:, codes[:, k]]
+        return np.sqrt(np.maximum(total, 0))
 
 
 def _unit(values: list) -> np.ndarray | None:
@@ -105,15 +116,20 @@ def link_vectors(
     id_column: str = "vec_id",
     vector_column: str = "embedding",
     label_column: str = "label",
+    spread: float | None = SPREAD,
 ) -> DataFrame:
     """Link vectors of one label whose cosine reaches ``cosine``.
 
+    ``spread`` sets how many lists are searched; None searches every list that can
+    hold a link, so that none is missed, at several times the cost.
+
     Returns one row per row of ``vectors``: ``vec_id``, ``n_links`` (other rows
     linked with it), ``component_id`` (the smallest id reachable over links)
     and ``kept`` (``vec_id`` = ``component_id``).  Rows whose label is null, or
     whose vector is null, zero, or has null or non-finite components, link with
-    nothing.  Shorter vectors count as padded with zeros.  Rows without an id
-    count as links of others but have no component.  Other columns are ignored.
+    nothing, and neither do rows without an id.  Repeated rows link with each
+    other.  Shorter vectors count as padded with zeros.  An empty table gives no
+    rows.  Other columns are ignored.
     """
     rows = vectors.select(
         F.col(id_column).cast("long").alias("vec_id"),
@@ -130,23 +146,24 @@ def link_vectors(
         return pa.record_batch([batch.column(0), pa.array(out, pa.binary()), batch.column(2)], names=["vec_id", "unit", "label"])
 
     units = stored(map_arrow(rows, scale, "vec_id long, unit binary, label string"), "unit-vectors")
-    valid = units.where("unit is not null and label is not null")
-    copies = valid.groupBy("label", "unit").agg(F.min("vec_id").alias("doc"), F.count("*").alias("copies")).where("doc is not null")
+    valid = units.where("unit is not null and label is not null and vec_id is not null")
+    copies = valid.groupBy("label", "unit").agg(F.min("vec_id").alias("doc"), F.count("*").alias("copies"))
     copies = stored(copies, "vector-classes")
     total = copies.count()
     if not total:
         return _result(units, copies.selectExpr("label", "unit", "0L links", "doc component"))
     share = F.pmod(F.xxhash64("doc", F.lit("sample")), F.lit(1 << 30)) < int((1 << 30) * min(1, FITTED / total))
     sample = np.stack([np.frombuffer(r["unit"]) for r in copies.where(share).orderBy("doc").select("unit").toLocalIterator()] or [np.zeros(width)])
-    quantiser = Quantiser.fit(sample, int(min(MOST_LISTS, max(1, total // 500))))
-    radius = float(np.sqrt(max(0.0, 2 - 2 * cosine))) + 1e-7
+    quantiser = Quantiser.fit(sample, int(min(MOST_LISTS, max(1, total // LISTED))))
+    radius = float(np.sqrt(max(0.0, 2 - 2 * cosine))) + 1e-6
+    reach = radius if spread is None else radius * min(1.0, spread / np.sqrt(width))
 
     def place(batch: pa.RecordBatch) -> pa.RecordBatch:
         """Each vector once in its own list, and as a query in every probed list."""
         points = np.stack([np.frombuffer(u) for u in batch.column(1).to_pylist()])
         own = _nearest(points, quantiser.centres)
         query, probed = (np.concatenate(x) for x in zip(*(
-            (lambda q, c, at=at: (q + at, c))(*quantiser.probes(points[at : at + 256], radius)) for at in range(0, len(points), 256)
+            (lambda q, c, at=at: (q + at, c))(*quantiser.probes(points[at : at + 256], reach)) for at in range(0, len(points), 256)
         ), strict=True))
         which = np.r_[np.arange(len(points)), query]
         stored_here = np.r_[np.ones(len(points), bool), np.zeros(len(query), bool)]
@@ -177,13 +194,16 @@ def link_vectors(
         codes, lost = quantiser.encode(points, np.full(len(points), centre))
         names, copies = held["doc"].to_numpy(), held["copies"].to_numpy()
         everyone = np.union1d(names, asked["doc"].to_numpy())
-        place_of, links, left, right = np.searchsorted(everyone, names), [], [], []
-        for name, query in zip(asked["doc"], queries, strict=True):
-            maybe = np.flatnonzero(quantiser.distances(query, centre, codes) - lost <= radius)
-            near = maybe[(points[maybe] @ query >= cosine) & (names[maybe] != name)]
-            links.append(int(copies[near].sum()))
-            left.append(np.full(len(near), np.searchsorted(everyone, name)))
-            right.append(place_of[near])
+        place_of, askers = np.searchsorted(everyone, names), np.searchsorted(everyone, asked["doc"])
+        links, left, right = np.zeros(len(asked), np.int64), [], []
+        for at in range(0, len(asked), ASKED):
+            some, own = queries[at : at + ASKED], askers[at : at + ASKED]
+            query, held_at = np.nonzero(quantiser.distances(some, centre, codes) <= radius + lost)
+            near = (np.einsum("ij,ij->i", some[query], points[held_at]) >= cosine) & (own[query] != place_of[held_at])
+            query, held_at = query[near], held_at[near]
+            np.add.at(links, at + query, copies[held_at])
+            left.append(own[query])
+            right.append(place_of[held_at])
         root = spanning_links(np.concatenate(left), np.concatenate(right), len(everyone))
         found = pd.DataFrame({"doc": asked["doc"].to_numpy(), "links": links, "near": asked["doc"].to_numpy()})
         tied = pd.DataFrame({"doc": everyone, "links": 0, "near": everyone[root]})
@@ -200,7 +220,7 @@ def link_vectors(
 def _result(units: DataFrame, classes: DataFrame) -> DataFrame:
     return units.join(classes, ["label", "unit"], "left").select(
         "vec_id",
-        F.coalesce("links", F.lit(0)).cast("long").alias("n_links"),
+        F.when(F.col("vec_id").isNotNull(), F.coalesce("links", F.lit(0))).otherwise(0).cast("long").alias("n_links"),
         F.when(F.col("vec_id").isNotNull(), F.coalesce("component", "vec_id")).alias("component_id"),
         F.when(F.col("vec_id").isNotNull(), F.coalesce("component", "vec_id") == F.col("vec_id")).alias("kept"),
     )
