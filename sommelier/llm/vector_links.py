@@ -177,6 +177,7 @@ def link_vectors(
         F.ceil(F.sum(F.col("held").cast("int")) / BLOCK).cast("int").alias("blocks"),
         F.ceil(F.sum((~F.col("held")).cast("int")) / BLOCK).cast("int").alias("rounds"),
     ).where("blocks > 0")
+    sizes = stored(sizes, "list-sizes")  # small, so that no list's rows are shuffled together
 
     def deal(count, mine):
         """The vector's own block, or every block for the other side."""
