@@ -15,7 +15,7 @@ from sommelier.llm.packing import pack_documents
 from sommelier.llm.personal_data import KINDS, find_personal_data
 from sommelier.llm.phrases import mine_phrases
 from sommelier.llm.repeats import remove_repeats
-from sommelier.llm.token_counts import count_trees, masking_edits, recount
+from sommelier.llm.token_counts import masked_counts
 from sommelier.llm.vector_links import link_vectors
 from sommelier.sources.tables import read_table
 
@@ -77,9 +77,7 @@ def masked_token_counts(spark: SparkSession, data_dir: str, tokenizer: str | Non
     """Tokens of every document before and after its personal data is masked,
     encoding only what the masks touch."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    edits = masking_edits(read_table(spark, data_dir, "documents"))
-    counted = recount(count_trees(edits, tokenizer, keep=("edits",)).select("doc_id", "text", "chars", "tokens", "edits"), tokenizer)
-    return counted.select("doc_id", "n_before", "n_tokens", "n_encoded")
+    return masked_counts(read_table(spark, data_dir, "documents"), tokenizer)
 
 
 def _fold(doc_id, folds: int):
@@ -91,23 +89,24 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document, learned from two thirds of them."""
     docs = read_table(spark, data_dir, "documents")
     model = language.fit(docs.where(_fold("doc_id", 3) != 1))
-    return language.identify(docs, model).withColumn("held_out", _fold("doc_id", 3) == 1)
+    held_out = (_fold("doc_id", 3) == 1).alias("held_out")
+    return language.identify(docs, model).select("doc_id", held_out, "lang_pred", "score", "ambiguous", "fits")
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quality score of every document, learned from four fifths of the labels."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     model = quality.fit(docs, labels.where(_fold("doc_id", 5) != 0))
-    scored = quality.score_quality(docs, model).withColumn("held_out", _fold("doc_id", 5) == 0)
-    return scored.withColumn("predicted", (F.col("score") >= 0.3).cast("int"))
+    held_out, predicted = _fold("doc_id", 5) == 0, (F.col("score") >= 0.3).cast("int")
+    return quality.score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity score of every document, learned from four fifths of the labels."""
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     grammar = toxicity.fit(docs, labels.where(_fold("doc_id", 5) != 0))
-    scored = toxicity.score_toxicity(docs, grammar).withColumn("held_out", _fold("doc_id", 5) == 0)
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    held_out, predicted = _fold("doc_id", 5) == 0, (F.col("score") >= 0.5).cast("int")
+    return toxicity.score_toxicity(docs, grammar).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 
 
 def linked_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:

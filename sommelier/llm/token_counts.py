@@ -23,7 +23,7 @@ from sommelier.llm.tokens import WordEncoder, encoder
 #: Characters after which a segment ends at the next white space.
 SEGMENT = 256
 _SEGMENT = re.compile(rf"(?s).{{1,{SEGMENT}}}[^ \t\n\r]*")
-#: Texts whose segments are encoded in one go.
+#: Texts held with their trees, and encoded, in one go.
 TOGETHER = 500
 EDITS = "array<struct<start:long, end:long, text:string>>"
 
@@ -93,27 +93,31 @@ def apply_edits(encode: WordEncoder, text: str, chars: np.ndarray, tokens: np.nd
     return text, encoded
 
 
+def _trees(encode: WordEncoder, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """The trees of characters and of tokens of every text."""
+    cut = [_SEGMENT.findall(text) or [""] for text in texts]
+    counts = np.array(_count(encode, [s for segments in cut for s in segments]))
+    ends = np.cumsum([len(segments) for segments in cut])
+    chars = [_sums(np.array([len(s) for s in segments])) for segments in cut]
+    return list(zip(chars, map(_sums, np.split(counts, ends[:-1])), strict=True))
+
+
 def count_trees(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text", keep: tuple[str, ...] = ()) -> DataFrame:
     """Segment trees of all texts: ``doc_id, text, chars, tokens`` and ``keep``.
 
     Element 1 of ``tokens`` is the document's token count.  Null texts are
-    empty.  ``tokenizer`` must drop white space and mark word ends.
+    empty, repeated rows have a tree each, and an empty table gives no rows.
+    ``tokenizer`` must drop white space and mark word ends.
     """
     source = docs.select(F.col(id_column).alias("doc_id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"), *keep)
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in source.schema)
 
     def build(batch: pa.RecordBatch) -> pa.RecordBatch:
-        encode, chars, tokens = encoder(tokenizer), [], []
-        for at in range(0, batch.num_rows, TOGETHER):
-            cut = [_SEGMENT.findall(text.as_py()) or [""] for text in batch.column(1)[at : at + TOGETHER]]
-            counts = np.array(_count(encode, [s for segments in cut for s in segments]))
-            ends = np.cumsum([len(segments) for segments in cut])
-            chars += [_sums(np.array([len(s) for s in segments])) for segments in cut]
-            tokens += [_sums(own) for own in np.split(counts, ends[:-1])]
-        trees = [pa.array(x, pa.list_(pa.int64())) for x in (chars, tokens)]
+        trees = zip(*_trees(encoder(tokenizer), batch.column(1).to_pylist()), strict=True)
+        trees = [pa.array(x, pa.list_(pa.int64())) for x in trees]
         return pa.record_batch([*batch.columns, *trees], names=[*batch.schema.names, "chars", "tokens"])
 
-    return map_arrow(source, build, f"{fields}, chars array<long>, tokens array<long>")
+    return map_arrow(source, build, f"{fields}, chars array<long>, tokens array<long>", TOGETHER)
 
 
 def recount(trees: DataFrame, tokenizer: str, edits: str = "edits") -> DataFrame:
@@ -122,7 +126,7 @@ def recount(trees: DataFrame, tokenizer: str, edits: str = "edits") -> DataFrame
     Returns ``doc_id``, the edited ``text`` with its trees ``chars`` and
     ``tokens``, ``n_before`` and ``n_tokens`` (counts before and after) and
     ``n_encoded``, the characters that had to be encoded.  A null array has no
-    edits.
+    edits.  Repeated rows are edited each, and an empty table gives no rows.
     """
     kind = trees.schema["doc_id"].dataType.simpleString()
     schema = f"doc_id {kind}, text string, chars array<long>, tokens array<long>, n_before long, n_tokens long, n_encoded long"
@@ -141,7 +145,42 @@ def recount(trees: DataFrame, tokenizer: str, edits: str = "edits") -> DataFrame
         columns = [batch.column(0), pa.array(texts, pa.string()), *trees, *(pa.array(n, pa.int64()) for n in numbers)]
         return pa.record_batch(columns, names=["doc_id", "text", "chars", "tokens", "n_before", "n_tokens", "n_encoded"])
 
-    return map_arrow(trees.select("doc_id", "text", "chars", "tokens", edits), update, schema)
+    return map_arrow(trees.select("doc_id", "text", "chars", "tokens", edits), update, schema, TOGETHER)
+
+
+def _masks(text: str) -> list[tuple[int, int, str]]:
+    """Edits that put ``[kind]`` in the place of personal data; of findings that
+    overlap, the one that starts first is masked."""
+    edits, free = [], 0
+    for kind, start, end, _ in sorted(spans(text), key=lambda s: (s[1], -s[2])):
+        if start >= free:
+            edits.append((start, end, f"[{kind}]"))
+            free = end
+    return edits
+
+
+def masked_counts(docs: DataFrame, tokenizer: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """Token counts before and after personal data is masked.
+
+    Returns ``doc_id``, ``n_before``, ``n_tokens`` and ``n_encoded`` as
+    ``recount`` does for the edits of ``masking_edits``, in one pass that keeps
+    the trees of few texts at a time.  Null texts are empty, repeated rows count
+    each, and an empty table gives no rows.
+    """
+    kind = docs.schema[id_column].dataType.simpleString()
+
+    def count(batch: pa.RecordBatch) -> pa.RecordBatch:
+        encode, rows = encoder(tokenizer), []
+        texts = [text or "" for text in batch.column(1).to_pylist()]
+        for text, (chars, tokens) in zip(texts, _trees(encode, texts), strict=True):
+            before = int(tokens[1])
+            _, encoded = apply_edits(encode, text, chars, tokens, _masks(text))
+            rows.append((before, int(tokens[1]), encoded))
+        numbers = (pa.array(n, pa.int64()) for n in zip(*rows, strict=True))
+        return pa.record_batch([batch.column(0), *numbers], names=["doc_id", "n_before", "n_tokens", "n_encoded"])
+
+    texts = docs.select(id_column, F.col(text_column).cast("string"))
+    return map_arrow(texts, count, f"doc_id {kind}, n_before long, n_tokens long, n_encoded long", TOGETHER)
 
 
 def masking_edits(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -153,14 +192,7 @@ def masking_edits(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     kind = docs.schema[id_column].dataType.simpleString()
 
     def mask(batch: pa.RecordBatch) -> pa.RecordBatch:
-        edits = []
-        for text in batch.column(1):
-            own, free = [], 0
-            for what, start, end, _ in sorted(spans(text.as_py() or ""), key=lambda s: (s[1], -s[2])):
-                if start >= free:
-                    own.append({"start": start, "end": end, "text": f"[{what}]"})
-                    free = end
-            edits.append(own)
+        edits = [[dict(zip(("start", "end", "text"), e, strict=True)) for e in _masks(text.as_py() or "")] for text in batch.column(1)]
         struct = pa.struct([("start", pa.int64()), ("end", pa.int64()), ("text", pa.string())])
         return pa.record_batch([batch.column(0), batch.column(1), pa.array(edits, pa.list_(struct))], names=["doc_id", "text", "edits"])
 

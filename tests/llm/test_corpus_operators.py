@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from sommelier.llm import language, quality, queries, toxicity
+from sommelier.llm import language, quality, queries, toxicity, vector_links
 from sommelier.llm.components import components
 from sommelier.llm.decontaminate import find_passages
 from sommelier.llm.line_dedup import remove_repeated_lines
 from sommelier.llm.ngram_join import similar_documents
 from sommelier.llm.packing import pack_documents
-from sommelier.llm.personal_data import find_personal_data, luhn, mod97
-from sommelier.llm.token_counts import count_trees, recount
+from sommelier.llm.personal_data import find_personal_data, luhn, mod97, spans
+from sommelier.llm.token_counts import count_trees, masked_counts, masking_edits, recount
 from sommelier.llm.vector_links import link_vectors
 
 DOCS = "doc_id long, text string, score int, component_id string, label int"
@@ -124,6 +124,19 @@ def test_vectors_match_all_pairs(spark):
     assert got == want and links
 
 
+@pytest.mark.parametrize(("spread", "found"), [(vector_links.SPREAD, 0.99), (None, 1.0)])
+def test_links_across_many_lists(spark, monkeypatch, spread, found):
+    monkeypatch.setattr(vector_links, "LISTED", 20)
+    rng = np.random.default_rng(8)
+    points = np.repeat(rng.normal(size=(300, 32)), 5, axis=0)
+    points += rng.normal(size=points.shape) * rng.choice([0.05, 0.1, 0.14], (len(points), 1))
+    unit = points / np.linalg.norm(points, axis=1, keepdims=True)
+    want = (unit @ unit.T >= 0.98).sum(axis=1) - 1
+    rows = spark.createDataFrame([(n, p.tolist(), 1) for n, p in enumerate(points)], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r["n_links"] for r in link_vectors(rows, spread=spread).collect()}
+    assert all(got[n] <= most for n, most in enumerate(want)) and sum(got.values()) >= found * want.sum() > 1000
+
+
 @pytest.fixture(scope="module")
 def tokenizer():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -163,6 +176,40 @@ def test_edited_counts_equal_fresh_counts(spark, tokenizer):
         assert r["n_tokens"] == r["tokens"][1] == len(exact.encode(r["text"], add_special_tokens=False).ids)
 
 
+def test_masked_counts_equal_counts_of_masked_texts(spark, docs, tokenizer):
+    # Addresses made up for the test.
+    more = [(50, "write to a.b@c.org, from 1.2.3.4 ." * 40, None, None, None), (51, "a@b.org", None, None, None)]
+    texts = docs.union(spark.createDataFrame(more, DOCS))
+    counted = recount(count_trees(masking_edits(texts), tokenizer, keep=("edits",)), tokenizer)
+    columns = ["doc_id", "n_before", "n_tokens", "n_encoded"]
+    got = sorted(map(str, masked_counts(texts, tokenizer).collect()))
+    assert got == sorted(map(str, counted.select(columns).collect())) and len(got) == texts.count()
+    exact = Tokenizer.from_file(tokenizer)
+    for r in counted.where("doc_id >= 50").collect():
+        assert "@" not in r["text"] and r["n_tokens"] == len(exact.encode(r["text"], add_special_tokens=False).ids)
+
+
+def test_account_numbers_before_other_capitals():
+    # Published sample account numbers.
+    german, british = "DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"
+    for after in ("", " EUR 500", " 12", " " + british, ".", "\nAB"):
+        found = [text[s[1] : s[2]] for text in [f"to {german}{after}"] for s in spans(text) if s[0] == "iban"]
+        assert found == [german, *([british] if british in after else [])]
+    assert not [s for s in spans(f"{german}7 X{german} ZZ89370400440532013000 DE89") if s[0] == "iban"]
+
+
+def test_many_languages_are_all_learned(spark):
+    # Languages made up for the test: each has letters of its own.
+    pick = random.Random(2)
+    names = {f"l{k:03}": [chr(0x4E00 + 40 * k + j) * 2 for j in range(30)] for k in range(300)}
+    rows = [(n, " ".join(pick.choices(words, k=40)), lang) for n, (lang, words) in enumerate((x for x in names.items() for _ in range(12)))]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language.fit(table.where("doc_id % 3 > 0"))
+    assert len(model.languages) == 300
+    judged = language.identify(table.where("doc_id % 3 = 0"), model).join(table, "doc_id")
+    assert judged.where("lang_pred = lang").count() > 0.9 * judged.count()
+
+
 def test_personal_data_spans(spark):
     text = "mail a.b@c.org or 1.2.3.4, card 4111 1111 1111 1111 not 4111 1111 1111 1112; +49 (30) 1234-567; IBAN DE89 3704 0044 0532 0130 00"
     rows = [(1, text), (2, None), (3, "9" * 50_000 + "." * 9), (4, "a@b@c.de @x.y 300.1.1.1 +1 2")]
