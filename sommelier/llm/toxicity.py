@@ -180,7 +180,7 @@ def _learn_insults(rows: DataFrame) -> dict[str, float]:
                     continue
                 words = _SYMBOL.findall(text.lower())
                 seen: dict[str, int] = defaultdict(int)
-                for before, word in zip(["", *words[:-1]], words, strict=True):
+                for before, word in zip(["", *words], words, strict=False):
                     if word[0].isalpha():
                         place = 1 << (sum(before.encode()) * 7 + len(before)) % 63
                         for pattern in (word, *(word[:k] + "*" for k in STEMS if len(word) > k)):
