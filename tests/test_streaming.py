@@ -88,3 +88,15 @@ def test_intake_stream_takes_each_file_once(spark, scratch_dir):
     assert typed[("lab/b.csv", 3)]["citric_acid"] is None
     quarantine = [(r["file_name"], r["line_no"]) for r in ingested(spark, out, "quarantine").collect()]
     assert quarantine == [("lab/a.csv", 4)]
+
+
+def test_small_files_share_a_batch(spark, scratch_dir):
+    watch, out, ckpt = (os.path.join(scratch_dir, n) for n in ("watch", "out", "ckpt"))
+    os.makedirs(watch)
+    for k in range(60):
+        with open(os.path.join(watch, f"{k}.csv"), "w", encoding="utf-8") as fh:
+            fh.write("fixed acidity;volatile acidity;citric acid;residual sugar;chlorides;free sulfur dioxide;"
+                     f"total sulfur dioxide;density;pH;sulphates;alcohol;quality\n6.8;;;;;;;;;;;{k % 9}\n")
+    _run(start_intake_stream(spark, watch, out, ckpt))
+    assert [n for n in os.listdir(f"{out}/typed") if n.startswith("batch=")] == ["batch=0"]
+    assert ingested(spark, out).count() == 60
