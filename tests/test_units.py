@@ -132,7 +132,7 @@ def test_split_fields_agrees_with_csv_reader(spark):
     @settings(max_examples=200, suppress_health_check=list(HealthCheck), deadline=None)
     @given(record)
     def collect(r):
-        samples.append(r)
+        samples.append(r.encode("utf-8", "replace").decode())  # as a string column stores lone surrogates
 
     collect()
     df = spark.createDataFrame([(r,) for r in samples], "t string")
