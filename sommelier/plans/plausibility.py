@@ -10,10 +10,11 @@ from collections.abc import Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sommelier.operators.moments import distance, moments, pulls
+from sommelier.operators.neighbours import near_vectors
 from sommelier.plans.curation import CURATE_SAMPLES_SQL, curated
 from sommelier.schema import MEASUREMENTS, TARGET
 from sommelier.session import job_dir
@@ -39,8 +40,8 @@ TOLERANCES = {
     "alcohol": 0.25,
 }
 # Width of a grid cell in tolerances.  Narrower cells compare fewer samples and
-# copy each into more cells; on average (1 + 2 / width) ** 11 of them.
-CELL_WIDTH = 8
+# copy each into more cells.
+CELL_WIDTH = 4
 
 
 def _curated_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,41 +142,6 @@ def fill_missing_measurements(spark: SparkSession, data_dir: str, out_dir: str |
     return spark.read.parquet(out)
 
 
-def _cell(name: str, width: float, shift: float = 0.0) -> Column:
-    return F.floor((F.col(name) + F.lit(shift)) / F.lit(width))
-
-
-def _each_with_each(hashes: Column, cells: Column) -> Column:
-    return F.flatten(F.transform(hashes, lambda h: F.transform(cells, lambda c: F.xxhash64(h, c))))
-
-
-def near_vectors(vectors: DataFrame, tolerances: Mapping[str, float], cell_width: int = CELL_WIDTH) -> DataFrame:
-    """``vector, near, nearest``: for every row, how many samples lie within all
-    ``tolerances`` of it, and the smallest id among them.
-
-    ``vectors`` has distinct measurements with a ``vector`` id, the number ``n``
-    of samples and their smallest id ``first``.  Space is cut into cells of
-    ``cell_width`` tolerances.  Each row stays in its own cell and is copied into
-    every cell within its reach, so each pair meets once, in one cell.
-    """
-    own, reached = F.lit(0).cast("long"), F.array(F.lit(0).cast("long"))
-    close = F.col("vector") != F.col("other.vector")
-    for name, tolerance in tolerances.items():
-        width, reach = cell_width * tolerance, tolerance * 1.001  # a little more, for rounding
-        own = F.xxhash64(own, _cell(name, width))
-        sides = F.array_distinct(F.array(_cell(name, width, -reach), _cell(name, width, reach)))
-        reached = _each_with_each(reached, sides)
-        close = close & (F.abs(F.col(name) - F.col(f"other.{name}")) < tolerance)
-    copies = vectors.select(F.struct(*vectors.columns).alias("other"), F.explode(F.array_distinct(reached)).alias("cell"))
-    return (
-        vectors.withColumn("cell", own)
-        .join(copies, "cell")
-        .where(close)
-        .groupBy("vector")
-        .agg(F.sum("other.n").alias("near"), F.min("other.first").alias("nearest"))
-    )
-
-
 def near_repeated_measurements(
     spark: SparkSession, data_dir: str, tolerances: Mapping[str, float] = TOLERANCES, cell_width: int = CELL_WIDTH
 ) -> DataFrame:
