@@ -45,6 +45,22 @@ def test_tuning_fails_without_samples_to_fit_on(spark, small_dir, scratch_dir):
         model_selection.tune_forest(spark, small_dir, depths=())
 
 
+def test_keeping_nodes_between_levels_changes_no_tree(spark, small_dir):
+    labelled = eligible_samples(read_table(spark, small_dir, "wine_samples"))
+    assert fo.ForestSettings().estimator().getCacheNodeIds()
+    kept, searched = (
+        fo.fit_forest(labelled, ["sample_id"], fo.ForestSettings(num_trees=5, max_depth=8, extra=extra))[0]
+        for extra in ({}, {"cacheNodeIds": False})
+    )
+    assert fo.model_digest(kept) == fo.model_digest(searched)
+
+
+def test_fewer_fits_side_by_side_on_large_tables():
+    found = [model_selection.fits_side_by_side(n, 4) for n in (1, 1_000_000, 10_000_000, 60_000_000)]
+    assert found == [4, 4, 2, 1]
+    assert model_selection.fits_side_by_side(1, 1) == 1
+
+
 def test_importance(spark, small_dir, scratch_dir):
     path = os.path.join(scratch_dir, "model")
     labelled = eligible_samples(read_table(spark, small_dir, "wine_samples"))
